@@ -1,0 +1,70 @@
+"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from datetime import datetime, timezone
+
+import duckdb
+import pandas as pd
+
+TABLES = ("policy_extract", "upstream_extract", "policy_changes", "correction_log")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 9)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return v
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def rows_of(records, columns) -> list[tuple]:
+    return [tuple(_norm(r[c]) for c in columns) for r in records]
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    cols = df.columns
+    return cols, rows_of([r.asDict() for r in df.collect()], cols)
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.sql(sql)
+    cols = rel.columns
+    return cols, [tuple(_norm(x) for x in row) for row in rel.fetchall()]
+
+
+def assert_same(df, con, sql: str, ordered: bool = False) -> None:
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duck_rows(con, sql)
+    assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
+    if not ordered:
+        s_rows = sorted(s_rows, key=_key)
+        d_rows = sorted(d_rows, key=_key)
+    assert len(s_rows) == len(d_rows), f"row counts differ: {len(s_rows)} vs {len(d_rows)}"
+    for a, b in zip(s_rows, d_rows):
+        assert a == b, f"rows differ:\n spark  {a}\n duckdb {b}"
