@@ -8,7 +8,6 @@ correction). Values are compared in their own types, then written as text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -111,7 +110,7 @@ def search(audit: DataFrame, pattern: str, literal: bool = False, key_col: str =
     """
     if pattern == "":
         return audit
-    body = re.escape(pattern) if literal else pattern
+    body = "\\Q" + pattern.replace("\\E", "\\E\\\\E\\Q") + "\\E" if literal else pattern
     return audit.where(F.col(key_col).rlike("(?iu)" + body))
 
 
