@@ -71,6 +71,7 @@ class RunReport:
     gold: DataFrame | None = None
     run_audit: DataFrame | None = None
     status_counts: dict[str, int] = field(default_factory=dict)
+    exports: dict[str, str] = field(default_factory=dict)
 
     def describe(self) -> str:
         lines = [sinks.write_row_counts(self.rows)]
@@ -104,8 +105,8 @@ def append_run_audit(gated: DataFrame, target: Target, run_time: datetime, run_i
 
 
 def export_csv(folder: str, gold: DataFrame, status_summary: DataFrame, reason_summary: DataFrame,
-               run_audit: DataFrame) -> dict[str, int]:
-    """Gold, both summaries (one file each) and this run's audit rows as headed CSV."""
+               run_audit: DataFrame) -> dict[str, str]:
+    """Gold, both summaries (one file each) and this run's audit rows as headed CSV; returns the folders."""
     return {
         "gold_csv": sinks.write_csv(gold, f"{folder}/gold"),
         "status_summary_csv": sinks.write_csv(status_summary, f"{folder}/dq_status_summary", single_file=True),
@@ -142,9 +143,9 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
 
     report.gold = targets.gold.read(spark)
     if targets.export_dir:
-        report.rows.update(export_csv(targets.export_dir, report.gold, status_summary.orderBy("dq_status"),
+        report.exports = export_csv(targets.export_dir, report.gold, status_summary.orderBy("dq_status"),
                                       targets.reason_summary.read(spark).orderBy(F.desc("count"), "reason"),
-                                      report.run_audit))
+                                      report.run_audit)
     return report
 
 

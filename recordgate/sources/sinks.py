@@ -1,8 +1,8 @@
 """Sinks: snapshots, appends, range-clustered tables and headed CSV.
 
-A ``Target`` is either a folder (``path``) or a catalog table (``table``). Row
-counts are measured on the write itself with an ``Observation``, so reporting
-them costs no second pass over the data.
+A ``Target`` is either a folder (``path``) or a catalog table (``table``). Rows
+written are counted on the stored table afterwards; for Parquet that count comes
+from file footers, not from a second pass over the data.
 
 Parquet folder overwrites are not transactional: a reader that lists the folder
 while a write is committing can see a partial table. Use catalog tables on a
@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,23 +56,22 @@ def _save(writer, target: Target) -> None:
         writer.save(target.path)
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+def stored_rows(target: Target, spark: SparkSession) -> int:
+    return int(target.read(spark).count())
 
 
 def overwrite(df: DataFrame, target: Target) -> int:
-    """Replace the table with ``df``; returns the number of rows written."""
-    observed, observation = _observed(df, "overwrite")
-    _save(observed.write.mode("overwrite"), target)
-    return int(observation.get["rows"])
+    """Replace the table with ``df``; returns the number of rows stored."""
+    _save(df.write.mode("overwrite"), target)
+    return stored_rows(target, df.sparkSession)
 
 
 def append(df: DataFrame, target: Target) -> int:
-    """Add ``df``'s rows, keeping every earlier row; returns the number of rows written."""
-    observed, observation = _observed(df, "append")
-    _save(observed.write.mode("append"), target)
-    return int(observation.get["rows"])
+    """Add ``df``'s rows, keeping every earlier row; returns the number of rows added."""
+    spark = df.sparkSession
+    before = stored_rows(target, spark) if target.exists(spark) else 0
+    _save(df.write.mode("append"), target)
+    return stored_rows(target, spark) - before
 
 
 def append_new(df: DataFrame, target: Target, key: str) -> DataFrame:
@@ -118,7 +117,7 @@ def _csv_writer(df: DataFrame):
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write headed CSV that reads back to the same values with ``read_csv_back``.
 
     Text keeps its spaces, quotes double, NULL is written as ``\\N`` and the empty
@@ -127,9 +126,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """
     if single_file:
         df = df.coalesce(1)
-    observed, observation = _observed(df, "csv")
-    _csv_writer(observed).mode("overwrite").csv(path)
-    return int(observation.get["rows"])
+    _csv_writer(df).mode("overwrite").csv(path)
+    return path
 
 
 def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
