@@ -13,6 +13,7 @@ Training is distributed (tree aggregation of gradients); nothing is collected.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -40,7 +41,7 @@ def _prepared(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
-def lapse_pipeline(max_iter: int = 200) -> Pipeline:
+def lapse_pipeline(max_iter: int = 100) -> Pipeline:
     nums = [f"_num_{c}" for c in NUMERIC_FEATURES]
     imputed = [f"_imp_{c}" for c in NUMERIC_FEATURES]
     cats = [f"_cat_{c}" for c in CATEGORICAL_FEATURES]
@@ -54,7 +55,7 @@ def lapse_pipeline(max_iter: int = 200) -> Pipeline:
                         outputCol="_features", handleInvalid="keep"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                            probabilityCol="_probability", rawPredictionCol="_raw",
-                           maxIter=max_iter, regParam=0.0, tol=1e-10, standardization=True,
+                           maxIter=max_iter, regParam=0.0, tol=1e-6, standardization=True,
                            fitIntercept=True),
     ]
     return Pipeline(stages=stages)
@@ -65,8 +66,16 @@ def training_rows(gold: DataFrame, eligible_statuses=("Active", "Lapsed")) -> Da
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    rows = _prepared(training).withColumn("_label", F.col(LABEL).cast("double"))
-    return lapse_pipeline().fit(rows)
+    """Fit the pipeline. The prepared feature columns are persisted (memory, then disk)
+    for the duration of the fit, so the feature stages and the optimiser's passes read
+    them once instead of recomputing the training rows from the source each time."""
+    prepared = _prepared(training).withColumn("_label", F.col(LABEL).cast("double"))
+    feature_columns = [c for c in prepared.columns if c.startswith(("_num_", "_isnull_", "_cat_"))]
+    rows = prepared.select(*feature_columns, "_label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return lapse_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ("record_key", "is_lapsed")) -> DataFrame:
