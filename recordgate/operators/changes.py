@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordgate.operators.sequence import with_previous
 from recordgate.sources.schemas import RECORD_COLUMNS
 
 DELETE = "delete"
@@ -93,17 +94,21 @@ def merge_feed(extract: DataFrame, changes: DataFrame, until: datetime | None =
     return apply_changes(start_state(extract), latest_changes(changes, cond))
 
 
-def status_transitions(extract: DataFrame, changes: DataFrame) -> DataFrame:
+# Width of a slice of change_seq handled by one task when ordering a policy's changes.
+CHUNK_WIDTH = 1_000_000
+
+
+def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Per non-delete change: the policy's status just before it and its own status.
 
     The policy starts from its latest extract record's status, or no state. Changes
     apply in change_seq order; after a delete there is no state (from_status NULL).
-    Redeliveries count once: a copy follows its first delivery in the window order
-    and is dropped, and as it repeats the same values it never alters the state.
+    Redeliveries count once: a copy follows its first delivery in the order and is
+    dropped, and as it repeats the same values it never alters the state.
     Returns policy_id, change_seq, changed_at, policy_type, from_status, to_status.
 
-    The previous event is found with ``lag`` over a window per policy ordered by
-    change_seq; each policy's events are sorted in one task.
+    The previous event of each change is found with ``with_previous``, which spreads
+    a very frequently changed policy over several tasks.
     """
     start = start_state(extract).select(
         "policy_id", F.lit(0).alias("_phase"), F.lit(None).cast("long").alias("change_seq"),
@@ -112,21 +117,18 @@ def status_transitions(extract: DataFrame, changes: DataFrame) -> DataFrame:
     feed = changes.where(F.col("policy_id").isNotNull()).select(
         "policy_id", F.lit(1).alias("_phase"), "change_seq", "change_type", "changed_at",
         "policy_type", "policy_status")
-    events = start.unionByName(feed)
-    w = Window.partitionBy("policy_id").orderBy("_phase", "change_seq")
-    prev_type = F.lag("change_type").over(w)
-    prev_status = F.lag("policy_status").over(w)
-    with_prev = events.select(
-        "policy_id", "_phase", "change_seq", "change_type", "changed_at", "policy_type",
-        F.when(prev_type.isNull() | (prev_type == DELETE), F.lit(None).cast("string"))
-        .otherwise(prev_status).alias("from_status"),
-        F.col("policy_status").alias("to_status"),
-        # A redelivery sorts next to its first copy; keep only the first.
-        F.coalesce(F.lag("change_seq").over(w) == F.col("change_seq"), F.lit(False)).alias("_repeat"),
-    )
-    return with_prev.where(
-        (F.col("_phase") == 1) & (F.col("change_type") != DELETE) & ~F.col("_repeat")
-    ).drop("_phase", "change_type", "_repeat")
+    chunk = F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(
+        F.floor(F.col("change_seq") / F.lit(chunk_width))).cast("long")
+    events = with_previous(start.unionByName(feed), "policy_id", ["_phase", "change_seq"],
+                           ["change_seq", "change_type", "policy_status"], chunk)
+    prev_type = F.col("prev_change_type")
+    from_status = F.when(prev_type.isNull() | (prev_type == DELETE), F.lit(None).cast("string")) \
+        .otherwise(F.col("prev_policy_status"))
+    repeat = F.coalesce(F.col("prev_change_seq") == F.col("change_seq"), F.lit(False))
+    return events.where(
+        (F.col("_phase") == 1) & (F.col("change_type") != DELETE) & ~repeat
+    ).select("policy_id", "change_seq", "changed_at", "policy_type",
+             from_status.alias("from_status"), F.col("policy_status").alias("to_status"))
 
 
 def transition_counts(transitions: DataFrame) -> DataFrame:

@@ -131,6 +131,26 @@ def reason_combinations(gated: DataFrame, reason_col: str = "dq_reason") -> Data
     )
 
 
+def combination_counts(gated: DataFrame, status_col: str = "dq_status",
+                       reason_col: str = "dq_reason") -> DataFrame:
+    """Rows per (status, full reason text): the few hundred combinations both summaries derive from."""
+    return gated.groupBy(status_col, reason_col).agg(F.count(F.lit(1)).alias("count"))
+
+
+def status_summary_from_combinations(combinations: DataFrame, status_col: str = "dq_status") -> DataFrame:
+    return (combinations.groupBy(status_col).agg(F.sum("count").cast("long").alias("count"))
+            .orderBy(status_col))
+
+
+def reason_summary_from_combinations(combinations: DataFrame, reason_col: str = "dq_reason") -> DataFrame:
+    return (
+        combinations.where(F.col(reason_col) != "")
+        .select(F.explode(F.split(F.col(reason_col), REASON_SEPARATOR, -1)).alias("reason"), "count")
+        .groupBy("reason").agg(F.sum("count").cast("long").alias("count"))
+        .orderBy(F.desc("count"), "reason")
+    )
+
+
 def status_shares(gated: DataFrame, status_col: str = "dq_status",
                   statuses: Sequence[str] = (PASS, DEGRADED, BLOCKED)) -> DataFrame:
     """Exactly one row per status: count, total and share (NULL share on empty input)."""

@@ -106,10 +106,17 @@ def conform_source(upstream: DataFrame, seed: int) -> DataFrame:
 
 # ---- exact repeatable sample --------------------------------------------------------
 
+MAX_BUCKETS = 1 << 20
+
+
 def _bucket_count(n: int) -> int:
-    """Hash buckets for the sample: about 250,000 rows per bucket, at least 1,024."""
+    """Hash buckets for the sample: about 250,000 rows per bucket, from 1,024 to 2^20.
+
+    The offsets table holds one row per bucket below the sample's cut, so it stays
+    under 2^20 rows whatever the input size.
+    """
     target = max(1024, n // 250_000)
-    return 1 << (target - 1).bit_length()
+    return min(MAX_BUCKETS, 1 << (target - 1).bit_length())
 
 
 def group_of_rank(rank: Column, m: int, groups: int) -> Column:

@@ -95,7 +95,7 @@ def grade_and_enrich(bronze: DataFrame, as_of: date) -> tuple[DataFrame, DataFra
 
 def publish_gold(gold: DataFrame, target: Target, files: int | None = None) -> int:
     """Replace Gold with files range-laid by policy_type, then distribution_channel."""
-    return sinks.clustered_overwrite(gold, target, GOLD_CLUSTER_COLUMNS, files)
+    return sinks.clustered_overwrite(gold, target, GOLD_CLUSTER_COLUMNS, files, tie_breaker="record_key")
 
 
 def append_run_audit(gated: DataFrame, target: Target, run_time: datetime, run_id: str) -> DataFrame:
@@ -136,8 +136,14 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
     report.run_audit = append_run_audit(gated, targets.audit, run_time, run_id)
     report.rows["audit"] = int(report.run_audit.count())
 
-    report.rows["dq_status_summary"] = sinks.overwrite(metrics.status_summary(gated), targets.status_summary)
-    report.rows["dq_reason_summary"] = sinks.overwrite(metrics.reason_summary(gated), targets.reason_summary)
+    # Both summaries come from one scan: counts per (status, reason combination), a
+    # table of at most a few hundred rows, kept in memory for the two small writes.
+    combinations = metrics.combination_counts(gated).persist()
+    report.rows["dq_status_summary"] = sinks.overwrite(
+        metrics.status_summary_from_combinations(combinations), targets.status_summary)
+    report.rows["dq_reason_summary"] = sinks.overwrite(
+        metrics.reason_summary_from_combinations(combinations), targets.reason_summary)
+    combinations.unpersist()
     status_summary = targets.status_summary.read(spark)
     report.status_counts = {r["dq_status"]: int(r["count"]) for r in status_summary.collect()}
 

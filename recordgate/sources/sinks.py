@@ -93,15 +93,19 @@ def append_new(df: DataFrame, target: Target, key: str) -> DataFrame:
 
 
 def clustered_overwrite(df: DataFrame, target: Target, cluster_by: Sequence[str],
-                        files: int | None = None) -> int:
+                        files: int | None = None, tie_breaker: str | None = None) -> int:
     """Replace the table with files laid out by ranges of ``cluster_by``.
 
     Range partitioning gives each file a contiguous, non-overlapping range of the
     key (NULLs first), and sorting within files tightens the Parquet min/max
-    statistics, so a filter on the keys skips most files.
+    statistics, so a filter on the keys skips most files. A ``tie_breaker`` column
+    (a unique key) extends the range key so that one very common key value is split
+    over several files instead of being written by one task; files then share only
+    boundary values.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
+    range_key = [*cluster_by, *([tie_breaker] if tie_breaker else [])]
+    laid_out = df.repartitionByRange(n, *range_key).sortWithinPartitions(*range_key)
     return overwrite(laid_out, target)
 
 
