@@ -13,7 +13,6 @@ often is combined map-side instead of being sorted in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +22,6 @@ from recordgate.operators.sequence import with_previous
 from recordgate.sources.schemas import RECORD_COLUMNS
 
 DELETE = "delete"
-FEED_COLUMNS = ["change_seq", "policy_id", "change_type", "changed_at", "ingested_at"]
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
@@ -50,7 +48,11 @@ def start_state(extract: DataFrame, order_col: str = "record_key") -> DataFrame:
 
 
 def latest_changes(changes: DataFrame, until: Column | None = None) -> DataFrame:
-    """The deciding change per non-NULL policy: highest change_seq (optionally up to a moment)."""
+    """The deciding change per non-NULL policy: highest change_seq (optionally up to a moment).
+
+    Redeliveries are dropped here: copies of a change are equal structs and collapse in
+    the map-side part of the aggregation, before anything is applied.
+    """
     rows = changes.where(F.col("policy_id").isNotNull())
     if until is not None:
         rows = rows.where(until)
@@ -181,7 +183,3 @@ def most_changed(changes: DataFrame, k: int) -> DataFrame:
     top = per_policy.orderBy(F.desc("changes"), "policy_id").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("changes"), "policy_id")).cast("int")
     return top.select(rank.alias("rank"), "policy_id", "changes", "first_changed_at", "last_changed_at")
-
-
-def record_columns() -> Sequence[str]:
-    return RECORD_COLUMNS

@@ -9,6 +9,7 @@ summaries, export CSV extracts and report rows per layer. Every write goes to a
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -25,6 +26,8 @@ from recordgate.sources.sinks import Target
 
 GOLD_CLUSTER_COLUMNS = ("policy_type", "distribution_channel")
 
+log = logging.getLogger("recordgate.jobs")
+
 
 @dataclass(frozen=True)
 class RunTargets:
@@ -85,6 +88,7 @@ def ingest_bronze(source: DataFrame, bronze: Target) -> tuple[int, DataFrame]:
     checked = conform_to_schema(source, POLICY_EXTRACT)
     rows = sinks.overwrite(checked, bronze)
     stored = conform_to_schema(bronze.read(source.sparkSession), POLICY_EXTRACT)
+    log.info("bronze: %d rows written; schema %s", rows, stored.schema.simpleString())
     return rows, stored
 
 
@@ -148,6 +152,7 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
     report.status_counts = {r["dq_status"]: int(r["count"]) for r in status_summary.collect()}
 
     report.gold = targets.gold.read(spark)
+    log.info("run %s\n%s", run_id, report.describe())
     if targets.export_dir:
         report.exports = export_csv(targets.export_dir, report.gold, status_summary.orderBy("dq_status"),
                                       targets.reason_summary.read(spark).orderBy(F.desc("count"), "reason"),
@@ -239,9 +244,36 @@ def prepare_source(upstream: DataFrame, seed: int, folder: str) -> PreparedSourc
     csv_path = f"{folder}/policy_source_csv"
     sinks.write_csv(stored.drop("row_key"), csv_path)
     distributions = metrics.value_counts(stored, ["policy_status", "distribution_channel"])
+    # The drawn columns take a handful of values, so the report is a few rows.
+    for row in distributions.collect():
+        log.info("prepared %s = %r: %d rows", row["column_name"], row["value"], row["count"])
     return PreparedSource(records=stored, csv_path=csv_path, distributions=distributions)
 
 
+def merge_into_current(extract: DataFrame, changes: DataFrame, current: Target) -> DataFrame:
+    """Upsert a change feed into the stored current table and replace it; return it read back.
+
+    The first run starts from the extract's latest record per policy; later runs start
+    from the stored table and its ``last_change_seq``, so re-applying a feed leaves
+    the table unchanged. Redelivered changes collapse in the per-policy aggregation
+    before anything is applied. The merged rows are checkpointed before the
+    overwrite, because the plan reads the table it replaces.
+    """
+    from recordgate.operators import changes as ch
+    from recordgate.session import ensure_checkpoint_dir
+    from recordgate.sources.schemas import RECORD_COLUMNS
+    spark = extract.sparkSession
+    if current.exists(spark):
+        state = current.read(spark).select("policy_id", *RECORD_COLUMNS, "last_change_seq")
+        merged = ch.apply_changes(state, ch.latest_changes(changes), state_seq="last_change_seq")
+    else:
+        merged = ch.apply_changes(ch.start_state(extract), ch.latest_changes(changes))
+    ensure_checkpoint_dir(spark)
+    rows = sinks.overwrite(merged.checkpoint(eager=True), current)
+    log.info("current table: %d policies", rows)
+    return current.read(spark)
+
+
 __all__ = [
     "AUDIT_LOG",
     "GOLD_CLUSTER_COLUMNS",

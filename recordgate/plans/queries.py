@@ -430,12 +430,10 @@ def change_feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def policy_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged current table, written in place of the previous one and read back."""
-    from recordgate.operators import changes
-    from recordgate.sources import sinks
+    from recordgate.plans import jobs
     from recordgate.sources.sinks import Target
     target = Target(path=_run_dir(spark, "policy_change_merge") + "/current")
-    sinks.overwrite(changes.merge_feed(extract(spark, tables_dir), policy_changes(spark, tables_dir)), target)
-    return target.read(spark)
+    return jobs.merge_into_current(extract(spark, tables_dir), policy_changes(spark, tables_dir), target)
 
 
 def policy_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,17 @@ def test_csv_scan_with_declared_schema_blocks_bad_cells(spark, scratch):
     rows = {r.policy_id: (r.age, r._corrupt_record) for r in df.collect()}
     assert rows["POL-1"][0] is None and rows["POL-1"][1] is not None
     assert rows["POL-2"] == (40, None)
+
+
+def test_merge_into_current_is_idempotent_and_incremental(spark, scratch):
+    from recordgate.operators import changes as ch
+    extract = read_table(spark, tables("odd"), "policy_extract")
+    feed = read_table(spark, tables("odd"), "policy_changes")
+    current = Target(path=f"{scratch}/current")
+    cut = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY change_seq)")).first()[0]
+    jobs.merge_into_current(extract, feed.where(F.col("change_seq") <= cut), current)
+    stepwise = jobs.merge_into_current(extract, feed.where(F.col("change_seq") > cut), current)
+    full = ch.merge_feed(extract, feed)
+    assert same_rows(stepwise, full)
+    again = jobs.merge_into_current(extract, feed, current)
+    assert same_rows(again, full)
