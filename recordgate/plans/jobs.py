@@ -21,7 +21,7 @@ from recordgate.operators import audit, enrich, metrics, prepare, quality
 from recordgate.plans import life_policy as lp
 from recordgate.sources import sinks
 from recordgate.sources.readers import conform_to_schema
-from recordgate.sources.schemas import AUDIT_LOG, CONFORMED_RECORD, GOLD, POLICY_EXTRACT
+from recordgate.sources.schemas import CONFORMED_RECORD, GOLD, POLICY_EXTRACT
 from recordgate.sources.sinks import Target
 
 GOLD_CLUSTER_COLUMNS = ("policy_type", "distribution_channel")
@@ -273,22 +273,3 @@ def merge_into_current(extract: DataFrame, changes: DataFrame, current: Target)
     log.info("current table: %d policies", rows)
     return current.read(spark)
 
-
-__all__ = [
-    "AUDIT_LOG",
-    "GOLD_CLUSTER_COLUMNS",
-    "PreparedSource",
-    "RunReport",
-    "RunTargets",
-    "append_run_audit",
-    "export_csv",
-    "ingest_bronze",
-    "layer_counts",
-    "prepare_source",
-    "publish_gold",
-    "quarantine_job",
-    "read_gold_csv",
-    "reconcile_audit",
-    "reconcile_layers",
-    "run_policy_quality",
-]

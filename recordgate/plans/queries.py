@@ -14,11 +14,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordgate.operators import audit, enrich, metrics, quality
-from recordgate.plans import life_policy as lp
-from recordgate.session import session_time_zone
-from recordgate.sources.readers import read_table
+from pyspark.ml import PipelineModel
+
 from recordgate.functions.columns import utc_date
+from recordgate.operators import approximate, audit, changes, enrich, metrics, model, prepare, profile, quality
+from recordgate.plans import jobs
+from recordgate.plans import life_policy as lp
+from recordgate.session import new_run_dir, session_time_zone, work_root
+from recordgate.sources import sinks
+from recordgate.sources.readers import read_table, stream_table
+from recordgate.sources.schemas import POLICY_RECORD_COLUMNS
+from recordgate.sources.sinks import Target
+from recordgate.streaming import changes as streams
 
 # The batch run's as-of date and the audit run time and id the queries use.
 AS_OF = lp.AS_OF_DATE
@@ -71,7 +78,6 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blocked_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BLOCKED records with their reasons, stored as their own table each run."""
-    from recordgate.plans import jobs
     return jobs.quarantine_job(spark, extract(spark, tables_dir))
 
 
@@ -167,7 +173,6 @@ def gate_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_multi_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change rows for two corrections of the upstream extract in one scan."""
-    from recordgate.operators import prepare
     upstream = read_table(spark, tables_dir, "upstream_extract")
     corrected = upstream.withColumns({
         "_policy_type_uk": prepare.recode_product(F.col("policy_type")),
@@ -211,20 +216,17 @@ def audit_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections the gate made against the audit rows it logged."""
-    from recordgate.plans import jobs
     return jobs.reconcile_audit(graded(spark, tables_dir), RUN_TIME, RUN_ID)
 
 
 # ---- batch jobs ----------------------------------------------------------------------
 
 def _run_dir(spark: SparkSession, name: str) -> str:
-    from recordgate.session import new_run_dir
     return new_run_dir(spark, name)
 
 
 def policy_quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full batch run into a fresh folder; returns the stored Gold."""
-    from recordgate.plans import jobs
     targets = jobs.RunTargets.under(_run_dir(spark, "policy_quality_run"))
     report = jobs.run_policy_quality(extract(spark, tables_dir), targets, AS_OF, RUN_TIME, RUN_ID)
     return report.gold
@@ -232,8 +234,6 @@ def policy_quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The extract stored untouched as Bronze, read back."""
-    from recordgate.plans import jobs
-    from recordgate.sources.sinks import Target
     source = spark.read.parquet(f"{tables_dir.rstrip('/')}/policy_extract.parquet")
     _, stored = jobs.ingest_bronze(source, Target(path=_run_dir(spark, "ingest_bronze") + "/bronze"))
     return stored
@@ -241,8 +241,6 @@ def ingest_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold written range-laid by product and channel, read back."""
-    from recordgate.plans import jobs
-    from recordgate.sources.sinks import Target
     target = Target(path=_run_dir(spark, "gold_clustered_write") + "/gold")
     jobs.publish_gold(gold(spark, tables_dir), target)
     return target.read(spark)
@@ -250,7 +248,6 @@ def gold_clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold, summaries and audit rows exported as CSV; returns the Gold CSV read back."""
-    from recordgate.plans import jobs
     folder = _run_dir(spark, "csv_export")
     gated = graded(spark, tables_dir)
     gold_df = enrich.enrich(gated, AS_OF)
@@ -261,7 +258,6 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the batch layers and compares their row counts."""
-    from recordgate.plans import jobs
     targets = jobs.RunTargets.under(_run_dir(spark, "layer_reconcile"), export=False)
     report = jobs.run_policy_quality(extract(spark, tables_dir), targets, AS_OF, RUN_TIME, RUN_ID)
     bronze = targets.bronze.read(spark)
@@ -273,9 +269,6 @@ def layer_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends this run's corrections to a copy of the accumulated audit table; returns the new rows."""
-    from recordgate.plans import jobs
-    from recordgate.sources import sinks
-    from recordgate.sources.sinks import Target
     table = Target(path=_run_dir(spark, "audit_append") + "/audit")
     sinks.overwrite(correction_log(spark, tables_dir), table)
     return jobs.append_run_audit(graded(spark, tables_dir), table, RUN_TIME, RUN_ID)
@@ -291,45 +284,38 @@ def upstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return prepare.conform_columns(upstream(spark, tables_dir))
 
 
 def recode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return upstream(spark, tables_dir).select(
         "row_key", F.col("policy_type").alias("source_policy_type"),
         prepare.recode_product(F.col("policy_type")).alias("policy_type"))
 
 
 def clean_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return upstream(spark, tables_dir).select(
         "row_key", F.col("customer_id").alias("source_customer_id"),
         prepare.clean_customer_id(F.col("customer_id")).alias("customer_id"))
 
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return upstream(spark, tables_dir).select(
         "row_key", prepare.surrogate_policy_id(SEED, lp.POLICY_ID_WIDTH).alias("policy_id"))
 
 
 def weighted_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return upstream(spark, tables_dir).select(
         "row_key", prepare.draw_channel(SEED).alias("distribution_channel"),
         prepare.draw_arrears(SEED).alias("months_in_arrears"))
 
 
 def date_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return upstream(spark, tables_dir).select(
         "row_key", prepare.draw_start_date(SEED).alias("policy_start_date"))
 
 
 def derive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     drawn = upstream(spark, tables_dir).select(
         "row_key", prepare.draw_start_date(SEED).alias("policy_start_date"),
         prepare.draw_arrears(SEED).alias("months_in_arrears"))
@@ -338,78 +324,62 @@ def derive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return prepare.sample_split(upstream(spark, tables_dir), SEED)
 
 
 def conform_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return prepare.conform_source(upstream(spark, tables_dir), SEED)
 
 
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import prepare
     return prepare.inject_defects(prepare.conform_source(upstream(spark, tables_dir), SEED), SEED)
 
 
 def prepare_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed, defect-injected source written as CSV; returns the prepared rows."""
-    from recordgate.plans import jobs
     return jobs.prepare_source(upstream(spark, tables_dir), SEED, _run_dir(spark, "prepare_source")).records
 
 
 # ---- profiling ---------------------------------------------------------------------
 
 def duplicate_policy_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
-    from recordgate.sources.schemas import POLICY_RECORD_COLUMNS
     return profile.repeated_keys(extract(spark, tables_dir), "policy_id", POLICY_RECORD_COLUMNS, "record_key")
 
 
 def latest_record_per_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
     return profile.latest_per_key(extract(spark, tables_dir), "policy_id", "record_key")
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
-    from recordgate.sources.schemas import POLICY_RECORD_COLUMNS
     return profile.collapse_copies(extract(spark, tables_dir), POLICY_RECORD_COLUMNS, "record_key")
 
 
 def customer_policy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
     return profile.holder_concentration(extract(spark, tables_dir), "customer_id", "policy_id", "sum_assured_gbp")
 
 
 def top_customers_by_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
     return profile.top_holders(gold(spark, tables_dir), "customer_id", "sum_assured_gbp", 10)
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
     return profile.null_profile(extract(spark, tables_dir))
 
 
 def unparseable_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import profile
     return profile.unparseable_dates(extract(spark, tables_dir), "policy_start_date", ["record_key", "policy_id"])
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import approximate
     return approximate.distinct_per_group(extract(spark, tables_dir), "policy_type", "customer_id")
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import approximate
     return approximate.quantiles_per_group(gold(spark, tables_dir), "policy_type", "policy_duration_years",
                                            [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"])
 
 
 def approx_frequent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import approximate
     return approximate.frequent_values(extract(spark, tables_dir), [
         "gender", "health_status", "policy_type", "distribution_channel", "policy_status"])
 
@@ -424,53 +394,42 @@ def policy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     return changes.dedupe_changes(policy_changes(spark, tables_dir))
 
 
 def policy_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged current table, written in place of the previous one and read back."""
-    from recordgate.plans import jobs
-    from recordgate.sources.sinks import Target
     target = Target(path=_run_dir(spark, "policy_change_merge") + "/current")
     return jobs.merge_into_current(extract(spark, tables_dir), policy_changes(spark, tables_dir), target)
 
 
 def policy_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     return changes.merge_feed(extract(spark, tables_dir), policy_changes(spark, tables_dir), until=STATE_MOMENT)
 
 
 def policy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     return changes.transition_counts(
         changes.status_transitions(extract(spark, tables_dir), policy_changes(spark, tables_dir)))
 
 
 def lapse_events_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     transitions = changes.status_transitions(extract(spark, tables_dir), policy_changes(spark, tables_dir))
     month = F.trunc(utc_date("changed_at", session_time_zone(spark)), "month")
     return changes.lapse_events_by_month(transitions, month)
 
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     day = utc_date("changed_at", session_time_zone(spark))
     return changes.lateness_report(policy_changes(spark, tables_dir), day)
 
 
 def most_changed_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.operators import changes
     return changes.most_changed(policy_changes(spark, tables_dir), 20)
 
 
 # ---- change feed (streaming) ---------------------------------------------------------
 
 def _stream_current(spark: SparkSession, tables_dir: str, with_rates: bool) -> str:
-    from recordgate.operators import changes
-    from recordgate.sources.readers import stream_table
-    from recordgate.streaming import changes as streams
     folder = _run_dir(spark, "policy_change_stream")
     query = streams.start_current_table(changes.start_state(extract(spark, tables_dir)),
                                         stream_table(spark, tables_dir, "policy_changes"),
@@ -481,27 +440,21 @@ def _stream_current(spark: SparkSession, tables_dir: str, with_rates: bool) -> s
 
 def policy_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current graded policy table kept by the stream, after the whole feed."""
-    from recordgate.streaming import changes as streams
     return streams.read_current(spark, _stream_current(spark, tables_dir, with_rates=False))
 
 
 def streaming_lapse_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lapse rates per product maintained by the stream, after the whole feed."""
-    from recordgate.streaming import changes as streams
     return streams.read_rates(spark, _stream_current(spark, tables_dir, with_rates=True))
 
 
 def streaming_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.sources.readers import stream_table
-    from recordgate.streaming import changes as streams
     folder = _run_dir(spark, "streaming_status_counts")
     streams.start_status_counts(stream_table(spark, tables_dir, "policy_changes"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/status_counts")
 
 
 def streaming_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from recordgate.sources.readers import stream_table
-    from recordgate.streaming import changes as streams
     folder = _run_dir(spark, "streaming_audit_log")
     streams.start_audit_log(stream_table(spark, tables_dir, "policy_changes"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/audit")
@@ -510,13 +463,11 @@ def streaming_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- lapse model ---------------------------------------------------------------------
 
 def _model_path(spark: SparkSession) -> str:
-    from recordgate.session import work_root
     return f"{work_root(spark)}/lapse_model"
 
 
 def lapse_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the lapse model on eligible Gold, stores it, and scores the training rows."""
-    from recordgate.operators import model
     training = model.training_rows(gold(spark, tables_dir), lp.LAPSE_ELIGIBLE_STATUSES)
     fitted = model.fit(training)
     fitted.write().overwrite().save(_model_path(spark))
@@ -525,9 +476,6 @@ def lapse_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lapse_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active Gold policies ranked by the stored model's lapse probability (fits one if none)."""
-    from pyspark.ml import PipelineModel
-    from recordgate.operators import model
-    from recordgate.sources.sinks import Target
     path = _model_path(spark)
     if Target(path=path).exists(spark):
         fitted = PipelineModel.load(path)
