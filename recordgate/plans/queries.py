@@ -76,6 +76,20 @@ def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rule_hit_counts(extract(spark, tables_dir), lp.POLICY_RULES)
 
 
+def rule_hits_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records each rule fires on, per distribution channel (NULL its own group), with the
+    channel's record count and the hit share: which feeds send which defects."""
+    ex = extract(spark, tables_dir)
+    hits = quality.rule_violations(ex, lp.POLICY_RULES, keep=["distribution_channel"]).groupBy(
+        "distribution_channel", "reason", "severity", "position").agg(F.count(F.lit(1)).alias("hits"))
+    totals = ex.groupBy("distribution_channel").agg(F.count(F.lit(1)).alias("records"))
+    return (
+        hits.join(totals, hits["distribution_channel"].eqNullSafe(totals["distribution_channel"]))
+        .select(hits["distribution_channel"], "reason", "severity", "position", "hits", "records",
+                (F.col("hits") / F.col("records")).alias("share"))
+    )
+
+
 def blocked_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BLOCKED records with their reasons, stored as their own table each run."""
     return jobs.quarantine_job(spark, extract(spark, tables_dir))
@@ -153,6 +167,19 @@ def lapse_rate_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.asc_nulls_first("age_band")))
 
 
+def lapse_rate_by_duration_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lapse rate per completed policy year (whole years of duration; NULL duration its own group).
+
+    Lapse assumptions are usually set by policy year, since lapses cluster early in a
+    policy's life.
+    """
+    rows = eligible_gold(spark, tables_dir).withColumn(
+        "policy_year", F.floor(F.col("policy_duration_years")).cast("int"))
+    return (metrics.lapse_rates(rows, ["policy_year"], round_to=4)
+            .select("policy_year", "lapsed_count", "eligible_count", "lapse_rate")
+            .orderBy(F.asc_nulls_first("policy_year")))
+
+
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.histogram(gold(spark, tables_dir), "policy_duration_years", bins=30)
 

@@ -480,3 +480,21 @@ COLUMN_PROFILE = "\nUNION ALL\n".join(
     + f" AS empties, count(DISTINCT {name})::BIGINT AS distinct_values FROM policy_extract"
     for i, (name, text) in enumerate(NULL_PROFILE_COLUMNS)
 )
+
+LAPSE_BY_POLICY_YEAR = GOLD_CTE + f"""
+SELECT policy_year, lapsed::BIGINT AS lapsed_count, n::BIGINT AS eligible_count,
+       {rate4('lapsed', 'n')} AS lapse_rate
+FROM (SELECT floor(policy_duration_years)::INT AS policy_year,
+             count(*) FILTER (WHERE policy_status = 'Lapsed') AS lapsed, count(*) AS n
+      FROM eligible GROUP BY policy_year)
+ORDER BY policy_year NULLS FIRST
+"""
+
+RULE_HITS_PER_CHANNEL = FIRED_RULES.replace(
+    "SELECT g.record_key, g.policy_id, r.reason", "SELECT g.record_key, g.distribution_channel, r.reason") + """
+, totals AS (SELECT distribution_channel, count(*) AS records FROM policy_extract GROUP BY 1)
+SELECT f.distribution_channel, f.reason, f.severity, f.position::INT AS position, count(*)::BIGINT AS hits,
+       any_value(t.records)::BIGINT AS records, count(*) / any_value(t.records)::DOUBLE AS share
+FROM fired f JOIN totals t ON f.distribution_channel IS NOT DISTINCT FROM t.distribution_channel
+GROUP BY f.distribution_channel, f.reason, f.severity, f.position
+"""

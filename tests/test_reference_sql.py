@@ -67,6 +67,8 @@ CASES = [
     (q.policy_change_stream, sql.GRADED_MERGED, False),
     (q.streaming_lapse_rate, sql.STREAMED_LAPSE_RATES, False),
     (q.streaming_status_counts, sql.STATUS_PER_CHANGE_DAY, False),
+    (q.lapse_rate_by_duration_year, sql.LAPSE_BY_POLICY_YEAR, True),
+    (q.rule_hits_by_channel, sql.RULE_HITS_PER_CHANNEL, False),
 ]
 
 
