@@ -15,6 +15,9 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 ColumnOrName = Column | str
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROS_PER_DAY = 86_400_000_000
+
 # Four-digit year, two-digit month and day, nothing else (ASCII digits only).
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -58,19 +61,22 @@ def strip_token(c: ColumnOrName, token: str, edge_chars: str) -> Column:
     return F.btrim(F.replace(_col(c), F.lit(token), F.lit("")), F.lit(edge_chars))
 
 
-def utc_timestamp(c: ColumnOrName, data_type: DataType, session_tz: str) -> Column:
+def utc_timestamp(c: ColumnOrName, data_type: DataType) -> Column:
     """Turn a wall-clock UTC timestamp column into an instant (``timestamp``).
 
     Parquet timestamps written without a time zone load as ``timestamp_ntz``. They are
-    UTC wall-clock times, so they are shifted into the session zone before the cast,
-    which makes the instant independent of ``spark.sql.session.timeZone``.
+    UTC wall-clock times, so the instant is taken from their distance to 1970-01-01
+    00:00 in microseconds, which involves no time zone: the result does not depend on
+    ``spark.sql.session.timeZone``, not even in the repeated hour when clocks go back.
     """
     c = _col(c)
     if isinstance(data_type, TimestampNTZType):
-        return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), c).cast(TimestampType())
+        micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c)
+        return F.timestamp_micros(micros)
     return c.cast(TimestampType())
 
 
-def utc_date(c: ColumnOrName, session_tz: str) -> Column:
-    """Calendar day, in UTC, of a ``timestamp`` column."""
-    return F.to_date(F.convert_timezone(F.lit(session_tz), F.lit("UTC"), _col(c)))
+def utc_date(c: ColumnOrName) -> Column:
+    """Calendar day, in UTC, of a ``timestamp`` column (from epoch days, independent of the session zone)."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

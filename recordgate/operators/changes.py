@@ -122,7 +122,7 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
     chunk = F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(
         F.floor(F.col("change_seq") / F.lit(chunk_width))).cast("long")
     events = with_previous(start.unionByName(feed), "policy_id", ["_phase", "change_seq"],
-                           ["change_seq", "change_type", "policy_status"], chunk)
+                           ["change_seq", "change_type", "policy_status"], chunk, key_has_nulls=False)
     prev_type = F.col("prev_change_type")
     from_status = F.when(prev_type.isNull() | (prev_type == DELETE), F.lit(None).cast("string")) \
         .otherwise(F.col("prev_policy_status"))

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                  chunk: Column, prefix: str = "prev_") -> DataFrame:
+                  chunk: Column, prefix: str = "prev_", key_has_nulls: bool = True) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same key.
 
     Rows are ordered by ``order`` within ``key`` (NULL keys form one group, as in a
     window); ``chunk`` must not decrease along that order. The first row of a key
     gets NULLs. Ties in the order between different rows are broken arbitrarily, as
-    in a window.
+    in a window. When the key is never NULL, pass ``key_has_nulls=False``: the patch
+    join then uses plain equality and reuses the window's partitioning instead of
+    shuffling the rows again.
     """
     chunked = df.withColumn("_chunk", chunk)
     within = Window.partitionBy(key, "_chunk").orderBy(*order)
@@ -43,8 +45,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
         key, "_chunk",
         *[F.lag(F.col(f"_last._v_{c}")).over(per_key).alias(f"_b_{c}") for c in carry],
     )
-    joined = local.join(boundary, [local[key].eqNullSafe(boundary[key]),
-                                   local["_chunk"] == boundary["_chunk"]], "left")
+    key_match = local[key].eqNullSafe(boundary[key]) if key_has_nulls else local[key] == boundary[key]
+    joined = local.join(boundary, [key_match, local["_chunk"] == boundary["_chunk"]], "left")
     first = F.col("_rn") == 1
     return joined.select(
         *[local[c] for c in df.columns],

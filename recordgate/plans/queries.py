@@ -20,7 +20,7 @@ from recordgate.functions.columns import utc_date
 from recordgate.operators import approximate, audit, changes, enrich, metrics, model, prepare, profile, quality
 from recordgate.plans import jobs
 from recordgate.plans import life_policy as lp
-from recordgate.session import new_run_dir, session_time_zone, work_root
+from recordgate.session import new_run_dir, work_root
 from recordgate.sources import sinks
 from recordgate.sources.readers import read_table, stream_table
 from recordgate.sources.schemas import POLICY_RECORD_COLUMNS
@@ -230,7 +230,7 @@ def audit_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = correction_log(spark, tables_dir)
-    return audit.daily_counts(log, utc_date("transformed_at", session_time_zone(spark)))
+    return audit.daily_counts(log, utc_date("transformed_at"))
 
 
 def audit_latest_per_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,12 +441,12 @@ def policy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def lapse_events_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     transitions = changes.status_transitions(extract(spark, tables_dir), policy_changes(spark, tables_dir))
-    month = F.trunc(utc_date("changed_at", session_time_zone(spark)), "month")
+    month = F.trunc(utc_date("changed_at"), "month")
     return changes.lapse_events_by_month(transitions, month)
 
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    day = utc_date("changed_at", session_time_zone(spark))
+    day = utc_date("changed_at")
     return changes.lateness_report(policy_changes(spark, tables_dir), day)
 
 

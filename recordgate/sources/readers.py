@@ -18,7 +18,6 @@ from pyspark.sql.types import (
 )
 
 from recordgate.functions.columns import utc_timestamp
-from recordgate.session import session_time_zone
 from recordgate.sources.schemas import TABLE_SCHEMAS
 
 
@@ -36,14 +35,13 @@ def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     A timestamp may be stored with or without a zone; either becomes ``timestamp``.
     """
     actual = {f.name: f.dataType for f in df.schema.fields}
-    tz = session_time_zone(df.sparkSession)
     columns = []
     for f in schema.fields:
         if f.name not in actual:
             raise SchemaMismatch(f"missing column {f.name!r}; found {sorted(actual)}")
         found = actual[f.name]
         if isinstance(f.dataType, TimestampType) and isinstance(found, (TimestampType, TimestampNTZType)):
-            columns.append(utc_timestamp(f.name, found, tz).alias(f.name))
+            columns.append(utc_timestamp(f.name, found).alias(f.name))
         elif found != f.dataType:
             raise SchemaMismatch(
                 f"column {f.name!r} has type {found.simpleString()}, declared {f.dataType.simpleString()}"

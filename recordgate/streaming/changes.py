@@ -25,7 +25,6 @@ from recordgate.functions.columns import utc_date
 from recordgate.operators import changes as ch
 from recordgate.operators import enrich, metrics, quality
 from recordgate.plans import life_policy as lp
-from recordgate.session import session_time_zone
 from recordgate.sources.schemas import RECORD_COLUMNS
 
 VERSION_PREFIX = "v="
@@ -114,12 +113,11 @@ def read_rates(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def start_status_counts(change_stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Status counts per day of change, rewritten as a small table after every batch."""
-    tz = session_time_zone(change_stream.sparkSession)
     graded = quality.apply_gate(
         change_stream.dropDuplicates(["change_seq"]).where(F.col("change_type") != ch.DELETE),
         lp.POLICY_RULES,
     )
-    counts = graded.groupBy(utc_date("changed_at", tz).alias("change_date"), "dq_status").agg(
+    counts = graded.groupBy(utc_date("changed_at").alias("change_date"), "dq_status").agg(
         F.count(F.lit(1)).alias("changes"))
     table = f"{folder}/status_counts"
 
