@@ -1,4 +1,7 @@
-"""Small policy records built in the tests, with an explicit all-nullable schema."""
+"""Small policy records built in the tests, with an explicit all-nullable schema.
+
+The clean record and its identifiers are made up for the tests.
+"""
 
 from __future__ import annotations
 
