@@ -1,6 +1,7 @@
 """Command line: run the batch job, or any query, against a folder of feeds.
 
     python -m recordgate run --tables /data/feeds --out /data/policies [--format parquet]
+    python -m recordgate run --csv /data/extract.csv --out /data/policies
     python -m recordgate query lapse_rate_by_segment --tables /data/feeds [--out /data/result]
     python -m recordgate list
 """
@@ -30,7 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="recordgate")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="batch run: Bronze, gate, Gold, audit, summaries, CSV extracts")
-    run.add_argument("--tables", required=True, help="folder holding policy_extract.parquet")
+    run.add_argument("--tables", help="folder holding policy_extract.parquet")
+    run.add_argument("--csv", help="headed CSV extract to read instead, under the declared schema")
     run.add_argument("--out", required=True, help="folder for the layers")
     run.add_argument("--format", default="parquet")
     run.add_argument("--run-id")
@@ -54,9 +56,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "run":
+        if (args.tables is None) == (args.csv is None):
+            print("give exactly one of --tables or --csv", file=sys.stderr)
+            return 2
+        source = (jobs.read_source_csv(spark, args.csv) if args.csv
+                  else read_table(spark, args.tables, "policy_extract"))
         targets = jobs.RunTargets.under(args.out.rstrip("/"), fmt=args.format)
-        report = jobs.run_policy_quality(read_table(spark, args.tables, "policy_extract"), targets,
-                                         run_id=args.run_id)
+        report = jobs.run_policy_quality(source, targets, run_id=args.run_id)
         print(report.describe())
         return 0
     fn = _query_functions().get(args.name)

@@ -15,7 +15,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from recordgate.operators import audit, enrich, metrics, prepare, quality
 from recordgate.plans import life_policy as lp
@@ -83,18 +83,56 @@ class RunReport:
         return "\n".join(lines)
 
 
+# Column holding the raw line of a CSV row that did not parse under the declared schema.
+CORRUPT_COLUMN = "_corrupt_record"
+REASON_UNPARSEABLE = "source row does not parse under the declared schema"
+
+
+def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The policy extract as headed CSV under its declared schema, keeping unparseable lines.
+
+    A cell that does not parse becomes NULL and its raw line is kept in
+    ``_corrupt_record``; the batch run blocks such rows instead of letting them pass.
+    """
+    from recordgate.sources.readers import read_csv
+    return read_csv(spark, path, schema=POLICY_EXTRACT, corrupt_column=CORRUPT_COLUMN)
+
+
+def _bronze_schema(source: DataFrame) -> StructType:
+    if CORRUPT_COLUMN in source.columns:
+        return StructType(POLICY_EXTRACT.fields + [source.schema[CORRUPT_COLUMN]])
+    return POLICY_EXTRACT
+
+
 def ingest_bronze(source: DataFrame, bronze: Target) -> tuple[int, DataFrame]:
-    """Check the declared schema, replace the Bronze snapshot, return (rows, stored Bronze)."""
-    checked = conform_to_schema(source, POLICY_EXTRACT)
+    """Check the declared schema, replace the Bronze snapshot, return (rows, stored Bronze).
+
+    Nothing is cleaned, cast or deduplicated; a CSV source's corrupt-record column is kept.
+    """
+    schema = _bronze_schema(source)
+    checked = conform_to_schema(source, schema)
     rows = sinks.overwrite(checked, bronze)
-    stored = conform_to_schema(bronze.read(source.sparkSession), POLICY_EXTRACT)
+    stored = conform_to_schema(bronze.read(source.sparkSession), schema)
     log.info("bronze: %d rows written; schema %s", rows, stored.schema.simpleString())
     return rows, stored
 
 
+def run_rules(bronze: DataFrame) -> quality.RuleSet:
+    """The preset rules, plus a blocking rule on unparseable rows when Bronze came from CSV."""
+    if CORRUPT_COLUMN not in bronze.columns:
+        return lp.POLICY_RULES
+    unparseable = quality.Rule(REASON_UNPARSEABLE, quality.BLOCKED,
+                               lambda: F.col(CORRUPT_COLUMN).isNotNull())
+    return quality.RuleSet(rules=(*lp.POLICY_RULES.rules, unparseable),
+                           standardisers=lp.POLICY_RULES.standardisers)
+
+
 def grade_and_enrich(bronze: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    gated = quality.apply_gate(bronze, lp.POLICY_RULES)
-    return gated, enrich.enrich(gated, as_of)
+    gated = quality.apply_gate(bronze, run_rules(bronze))
+    gold = enrich.enrich(gated, as_of)
+    if CORRUPT_COLUMN in gold.columns:
+        gold = gold.drop(CORRUPT_COLUMN)
+    return gated, gold
 
 
 def publish_gold(gold: DataFrame, target: Target, files: int | None = None) -> int:
@@ -123,6 +161,22 @@ def read_gold_csv(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_csv_back(spark, f"{folder}/gold", GOLD)
 
 
+STATUS_SUMMARY_SCHEMA = StructType([StructField("dq_status", StringType()), StructField("count", LongType())])
+REASON_SUMMARY_SCHEMA = StructType([StructField("reason", StringType()), StructField("count", LongType())])
+
+
+def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four CSV extracts of a run, reloaded with declared types (start date as text,
+    audit time as a timestamp, empty reasons as empty strings)."""
+    from recordgate.sources.schemas import AUDIT_LOG
+    return {
+        "gold": read_gold_csv(spark, folder),
+        "dq_status_summary": sinks.read_csv_back(spark, f"{folder}/dq_status_summary", STATUS_SUMMARY_SCHEMA),
+        "dq_reason_summary": sinks.read_csv_back(spark, f"{folder}/dq_reason_summary", REASON_SUMMARY_SCHEMA),
+        "audit": sinks.read_csv_back(spark, f"{folder}/audit", AUDIT_LOG),
+    }
+
+
 def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.AS_OF_DATE,
                        run_time: datetime | None = None, run_id: str | None = None,
                        gold_files: int | None = None) -> RunReport:

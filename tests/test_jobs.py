@@ -131,3 +131,24 @@ def test_merge_into_current_is_idempotent_and_incremental(spark, scratch):
     assert same_rows(stepwise, full)
     again = jobs.merge_into_current(extract, feed, current)
     assert same_rows(again, full)
+
+
+def test_csv_source_with_bad_cells_is_kept_in_bronze_and_blocked(spark, scratch):
+    # A made-up two-row extract: the second row's age is not a number.
+    header = ",".join(f.name for f in jobs.POLICY_EXTRACT.fields)
+    good = "1,POL-1,c1,40,Female,Married,1,50000,Good,Smoker,Term Assurance,1000,10.5,IFA,2020-01-01,0,Active"
+    bad = "2,POL-2,c2,abc,Male,Married,1,50000,Good,Smoker,Term Assurance,1000,10.5,IFA,2020-01-01,0,Active"
+    path = f"{scratch}/extract.csv"
+    with open(path, "w") as f:
+        f.write("\n".join([header, good, bad]) + "\n")
+    targets = jobs.RunTargets.under(f"{scratch}/run")
+    report = jobs.run_policy_quality(jobs.read_source_csv(spark, path), targets, lp.AS_OF_DATE, RUN_TIME, "csv")
+    bronze = targets.bronze.read(spark)
+    assert bronze.count() == 2 and jobs.CORRUPT_COLUMN in bronze.columns
+    assert report.status_counts == {"PASS": 1, "BLOCKED": 1}
+    assert [r.record_key for r in report.gold.collect()] == [1]
+    assert report.gold.columns == GOLD.fieldNames()
+    extracts = jobs.read_extracts(spark, targets.export_dir)
+    assert extracts["gold"].count() == 1
+    assert {r.dq_status: r["count"] for r in extracts["dq_status_summary"].collect()} == {"PASS": 1, "BLOCKED": 1}
+    assert jobs.REASON_UNPARSEABLE in {r.reason for r in extracts["dq_reason_summary"].collect()}
