@@ -8,7 +8,11 @@
   and a replayed batch (after a crash) rewrites the same version. Optionally the
   lapse rates per product are refreshed from each new version.
 - ``start_status_counts``: grades each change and keeps status counts per day of
-  change; redeliveries are dropped by change_seq and no row is too late.
+  change; redeliveries are dropped by change_seq and no row is too late. There is
+  deliberately no watermark: a watermark would drop changes that arrive late, and
+  nothing bounds how long after a change its redelivery may arrive. The dedupe
+  state therefore holds one key per change; use the RocksDB state store (as
+  ``recordgate.session.build_session`` does) so that it lives on disk.
 - ``start_audit_log``: appends one audit row per gender correction to a Parquet
   table through the exactly-once file sink.
 """
