@@ -7,6 +7,7 @@ whole-stage code generation and never calls Python per row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timezone
 from itertools import chain
 
 from pyspark.sql import Column
@@ -80,3 +81,15 @@ def utc_date(c: ColumnOrName) -> Column:
     """Calendar day, in UTC, of a ``timestamp`` column (from epoch days, independent of the session zone)."""
     days = F.floor(F.unix_micros(_col(c)) / F.lit(_MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def stored_at_or_before(name: str, data_type: DataType, moment) -> Column:
+    """``name <= moment`` written against the column as stored, so Parquet can prune on it.
+
+    ``moment`` is a time-zone-aware datetime. A zone-less stored column holds UTC
+    wall-clock times and is compared with the moment's UTC wall-clock time.
+    """
+    if isinstance(data_type, TimestampNTZType):
+        wall = moment.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+        return F.col(name) <= F.expr(f"TIMESTAMP_NTZ'{wall}'")
+    return F.col(name) <= F.lit(moment).cast(TimestampType())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pyspark.ml import PipelineModel
 
-from recordgate.functions.columns import utc_date
+from recordgate.functions.columns import stored_at_or_before, utc_date
 from recordgate.operators import approximate, audit, changes, enrich, metrics, model, prepare, profile, quality
 from recordgate.plans import jobs
 from recordgate.plans import life_policy as lp
@@ -431,7 +431,10 @@ def policy_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.merge_feed(extract(spark, tables_dir), policy_changes(spark, tables_dir), until=STATE_MOMENT)
+    """The policy table as it stood at the moment: changes after it are cut at the scan."""
+    feed = read_table(spark, tables_dir, "policy_changes", stored_filter=lambda stored: stored_at_or_before(
+        "changed_at", stored["changed_at"].dataType, STATE_MOMENT))
+    return changes.merge_feed(extract(spark, tables_dir), feed, until=STATE_MOMENT)
 
 
 def policy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

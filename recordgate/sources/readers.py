@@ -7,7 +7,9 @@ are turned into instants (see ``utc_timestamp``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     StringType,
@@ -51,11 +53,18 @@ def conform_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*columns)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` under its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None,
+               stored_filter: Callable[[StructType], Column] | None = None) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` under its declared schema.
+
+    ``stored_filter`` builds a predicate from the stored schema; it is applied before
+    any conversion so that it reaches the Parquet scan.
+    """
     schema = schema or TABLE_SCHEMAS[name]
-    return conform_to_schema(spark.read.parquet(table_path(tables_dir, name)), schema)
+    raw = spark.read.parquet(table_path(tables_dir, name))
+    if stored_filter is not None:
+        raw = raw.where(stored_filter(raw.schema))
+    return conform_to_schema(raw, schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
