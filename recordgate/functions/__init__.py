@@ -3,6 +3,7 @@
 from recordgate.functions.columns import (
     case_folded_lookup,
     exact_lookup,
+    stored_at_or_before,
     strict_iso_date,
     strip_token,
     utc_date,
@@ -23,6 +24,7 @@ __all__ = [
     "keyed_hex",
     "keyed_pick",
     "keyed_uniform",
+    "stored_at_or_before",
     "strict_iso_date",
     "strip_token",
     "utc_date",
