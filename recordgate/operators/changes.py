@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordgate.operators.sequence import with_previous
-from recordgate.sources.schemas import RECORD_COLUMNS
+from recordgate.sources.schemas import RECORD_COLUMNS, RECORD_FIELDS
 
 DELETE = "delete"
 
@@ -66,28 +66,41 @@ def latest_changes(changes: DataFrame, until: Column | None = None) -> DataFrame
     )
 
 
-def apply_changes(state: DataFrame, latest: DataFrame, state_seq: str | None = None) -> DataFrame:
+def apply_changes(state: DataFrame, latest: DataFrame, state_seq: str | None = None,
+                  keep_deleted: bool = False) -> DataFrame:
     """Upsert deciding changes into a state table; deletes remove the policy.
 
     ``state`` has policy_id and the record columns (and ``state_seq``, the change_seq
     already applied, if it came from an earlier merge). A change replaces the state
     only when its change_seq is higher, so re-applying a feed changes nothing.
     Both sides are keyed by policy_id after their aggregations, so the full outer
-    join reuses that partitioning. Returns policy_id, record columns, last_change_seq.
+    join reuses that partitioning. Returns policy_id, record columns, last_change_seq;
+    with ``keep_deleted`` a deleted policy stays as a row with ``deleted`` TRUE and
+    NULL record columns (a tombstone), and ``state`` may carry such rows too.
     """
     seq = F.col(state_seq) if state_seq else F.lit(None).cast("long")
-    s = state.select("policy_id", *RECORD_COLUMNS, seq.alias("_state_seq"), F.lit(True).alias("_in_state"))
+    was_deleted = F.col("deleted") if "deleted" in state.columns else F.lit(False)
+    s = state.select("policy_id", *RECORD_COLUMNS, seq.alias("_state_seq"), F.lit(True).alias("_in_state"),
+                     was_deleted.alias("_state_deleted"))
     c = latest.select("policy_id", F.col("change_seq").alias("_seq"), F.col("change_type").alias("_type"),
                       *[F.col(x).alias(f"_c_{x}") for x in RECORD_COLUMNS])
     joined = s.join(c, "policy_id", "full_outer")
     takes_change = F.col("_seq").isNotNull() & (
         F.col("_state_seq").isNull() | (F.col("_seq") > F.col("_state_seq")))
-    survives = F.when(takes_change, F.col("_type") != DELETE).otherwise(F.col("_in_state").isNotNull())
-    return joined.where(survives).select(
+    deleted = F.when(takes_change, F.col("_type") == DELETE).otherwise(F.coalesce(F.col("_state_deleted"),
+                                                                                   F.lit(False)))
+    in_table = F.when(takes_change, F.lit(True)).otherwise(F.col("_in_state").isNotNull())
+    rows = joined.where(in_table if keep_deleted else in_table & ~deleted)
+    columns = [
         "policy_id",
-        *[F.when(takes_change, F.col(f"_c_{x}")).otherwise(F.col(x)).alias(x) for x in RECORD_COLUMNS],
+        *[F.when(takes_change & (F.col("_type") == DELETE), F.lit(None).cast(dtype))
+          .when(takes_change, F.col(f"_c_{x}")).otherwise(F.col(x)).alias(x)
+          for x, dtype in RECORD_FIELDS],
         F.when(takes_change, F.col("_seq")).otherwise(F.col("_state_seq")).alias("last_change_seq"),
-    )
+    ]
+    if keep_deleted:
+        columns.append(deleted.alias("deleted"))
+    return rows.select(*columns)
 
 
 def merge_feed(extract: DataFrame, changes: DataFrame, until: datetime | None = None) -> DataFrame:

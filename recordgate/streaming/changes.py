@@ -2,11 +2,11 @@
 
 - ``start_current_table``: keeps the current policy table up to date and graded.
   Each micro-batch is reduced to its deciding change per policy and upserted into
-  the previous version of the table; the result is written as a new version folder
-  named after the batch id. A change replaces a row only when its change_seq is
-  higher, so late rows never overwrite later changes, redeliveries change nothing,
-  and a replayed batch (after a crash) rewrites the same version. Optionally the
-  lapse rates per product are refreshed from each new version.
+  the hash buckets of the table it touches, and nowhere else. A change replaces a
+  row only when its change_seq is higher, so late rows never overwrite later
+  changes, redeliveries change nothing, and a replayed batch (after a crash)
+  repeats the same replacement from its staged rows. Optionally the lapse rates per
+  product are kept up to date from each batch's change in counts.
 - ``start_status_counts``: grades each change and keeps status counts per day of
   change; redeliveries are dropped by change_seq and no row is too late. There is
   deliberately no watermark: a watermark would drop changes that arrive late, and
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,38 +77,119 @@ def current_lapse_rates(graded: DataFrame) -> DataFrame:
         "policy_type", "lapsed_count", "eligible_count", "lapse_rate")
 
 
-def _upsert_batch(start: DataFrame, table_dir: str, rates_dir: str | None) -> Callable[[DataFrame, int], None]:
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("policy_id"), F.lit(buckets)).cast("int").alias("_bucket")
+
+
+def _contributions(graded: DataFrame) -> DataFrame:
+    """Lapsed and eligible counts per product of the live, usable, eligible rows."""
+    live = graded.where(~F.col("deleted"))
+    rows = enrich.eligible(enrich.filter_usable(live), lp.LAPSE_ELIGIBLE_STATUSES)
+    return rows.groupBy("policy_type").agg(
+        F.count_if(F.col("policy_status") == lp.LAPSED).alias("lapsed_count"),
+        F.count(F.lit(1)).alias("eligible_count"))
+
+
+def _add_counts(base: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
+    joined = base.join(delta.withColumnsRenamed({"lapsed_count": "_dl", "eligible_count": "_de"}),
+                       base["policy_type"].eqNullSafe(delta["policy_type"]), "full_outer")
+    return joined.select(
+        F.coalesce(base["policy_type"], delta["policy_type"]).alias("policy_type"),
+        (F.coalesce(F.col("lapsed_count"), F.lit(0)) + sign * F.coalesce(F.col("_dl"), F.lit(0)))
+        .alias("lapsed_count"),
+        (F.coalesce(F.col("eligible_count"), F.lit(0)) + sign * F.coalesce(F.col("_de"), F.lit(0)))
+        .alias("eligible_count"),
+    )
+
+
+def _with_rate(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("eligible_count") > 0).select(
+        "policy_type", F.col("lapsed_count").cast("long"), F.col("eligible_count").cast("long"),
+        (F.col("lapsed_count") / F.col("eligible_count")).alias("lapse_rate"))
+
+
+def _has_marker(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
+    fs, root = _fs(spark, path)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, marker))
+
+
+def _write_marker(spark: SparkSession, path: str, marker: str) -> None:
+    fs, root = _fs(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, marker), True).close()
+
+
+def initialise_current(start: DataFrame, folder: str, buckets: int, with_rates: bool) -> None:
+    """Write the starting table (graded, bucketed by policy_id) once; a later start keeps it."""
+    spark = start.sparkSession
+    table = f"{folder}/current"
+    if _has_marker(spark, table):
+        return
+    rows = graded_current(start.select("policy_id", *RECORD_COLUMNS,
+                                       F.lit(None).cast("long").alias("last_change_seq"),
+                                       F.lit(False).alias("deleted")))
+    rows.select("*", _bucket(buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(table)
+    if with_rates:
+        stored = spark.read.parquet(table)
+        _with_rate(_contributions(stored)).coalesce(1).write.mode("overwrite").parquet(
+            version_path(f"{folder}/lapse_rates", 0))
+
+
+def _upsert_batch(folder: str, buckets: int, with_rates: bool) -> Callable[[DataFrame, int], None]:
+    table = f"{folder}/current"
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest(spark, table_dir, before=batch_id)
-        if previous is None:
-            state = start.select("policy_id", *RECORD_COLUMNS, F.lit(None).cast("long").alias("last_change_seq"))
-        else:
-            state = previous.select("policy_id", *RECORD_COLUMNS, "last_change_seq")
-        merged = ch.apply_changes(state, ch.latest_changes(batch), state_seq="last_change_seq")
-        graded = graded_current(merged)
-        graded.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-        if rates_dir:
-            stored = spark.read.parquet(version_path(table_dir, batch_id))
-            current_lapse_rates(stored).coalesce(1).write.mode("overwrite").parquet(
-                version_path(rates_dir, batch_id))
+        staged = version_path(f"{folder}/staging", batch_id)
+        if not _has_marker(spark, staged, "_STAGED"):
+            latest = ch.latest_changes(batch).select("*", _bucket(buckets))
+            touched = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
+            old = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
+            state = old.select("policy_id", *RECORD_COLUMNS, "last_change_seq", "deleted")
+            merged = ch.apply_changes(state, latest, state_seq="last_change_seq", keep_deleted=True)
+            graded = graded_current(merged).select("*", _bucket(buckets))
+            graded.write.mode("overwrite").parquet(f"{staged}/rows")
+            if with_rates:
+                new_rows = spark.read.parquet(f"{staged}/rows")
+                delta = _add_counts(_contributions(new_rows), _contributions(old), -1)
+                delta.coalesce(1).write.mode("overwrite").parquet(f"{staged}/rates_delta")
+            _write_marker(spark, staged, "_STAGED")
+        (spark.read.parquet(f"{staged}/rows").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table))
+        if with_rates:
+            previous = read_latest(spark, f"{folder}/lapse_rates", before=batch_id + 1)
+            base = previous.select("policy_type", "lapsed_count", "eligible_count")
+            updated = _add_counts(base, spark.read.parquet(f"{staged}/rates_delta"), 1)
+            _with_rate(updated).coalesce(1).write.mode("overwrite").parquet(
+                version_path(f"{folder}/lapse_rates", batch_id + 1))
     return upsert
 
 
 def start_current_table(start: DataFrame, change_stream: DataFrame, folder: str,
-                        available_now: bool = True, with_rates: bool = False) -> StreamingQuery:
-    """Keep ``<folder>/current`` (and ``<folder>/lapse_rates``) up to date from the stream."""
+                        available_now: bool = True, with_rates: bool = False,
+                        buckets: int = 64) -> StreamingQuery:
+    """Keep ``<folder>/current`` (and ``<folder>/lapse_rates``) up to date from the stream.
+
+    The table is partitioned into ``buckets`` by a hash of policy_id and initialised
+    once from ``start``. Each micro-batch reads and rewrites only the buckets its
+    changes touch: the merged rows are first staged under the batch id, then replace
+    those bucket partitions, so a replayed batch repeats the same replacement.
+    Deleted policies stay as tombstone rows until a later change revives them.
+    Lapse rates are kept by adding each batch's change in per-product counts.
+    """
+    initialise_current(start, folder, buckets, with_rates)
     writer = (
         change_stream.writeStream
-        .foreachBatch(_upsert_batch(start, f"{folder}/current", f"{folder}/lapse_rates" if with_rates else None))
+        .foreachBatch(_upsert_batch(folder, buckets, with_rates))
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    return read_latest(spark, f"{folder}/current")
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The live rows of the current table, graded."""
+    rows = spark.read.parquet(f"{folder}/current").where(~F.col("deleted"))
+    return rows.drop("_bucket", "deleted")
 
 
 def read_rates(spark: SparkSession, folder: str) -> DataFrame | None:

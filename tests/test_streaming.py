@@ -53,7 +53,8 @@ def test_current_table_one_file_per_batch_matches_batch_merge(spark, feed_dir, s
     start = ch.start_state(read_table(spark, feed_dir, "policy_extract"))
     stream = stream_table(spark, feed_dir, "policy_changes", max_files_per_trigger=1)
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
-    assert len(streams.committed_versions(spark, f"{scratch}/current")) == 4
+    # The starting rates plus one version per micro-batch (one delivery file each).
+    assert len(streams.committed_versions(spark, f"{scratch}/lapse_rates")) == 5
     expected = batch_current(spark, feed_dir)
     assert same_rows(streams.read_current(spark, scratch), expected)
     rates = streams.current_lapse_rates(expected)
@@ -67,13 +68,32 @@ def test_current_table_resumes_after_stop(spark, feed_dir, scratch, tmp_path):
     shutil.copy(os.path.join(feed_dir, "policy_changes.parquet"), partial)
     shutil.copy(os.path.join(feed_dir, "policy_changes-001.parquet"), partial)
     start = ch.start_state(read_table(spark, partial, "policy_extract"))
-    streams.start_current_table(start, stream_table(spark, partial, "policy_changes"), scratch).awaitTermination()
-    first = streams.committed_versions(spark, f"{scratch}/current")
+    stream = stream_table(spark, partial, "policy_changes", max_files_per_trigger=1)
+    streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
+    first = streams.committed_versions(spark, f"{scratch}/lapse_rates")
     for name in ("policy_changes-002.parquet", "policy_changes-003.parquet"):
         shutil.copy(os.path.join(feed_dir, name), partial)
-    streams.start_current_table(start, stream_table(spark, partial, "policy_changes"), scratch).awaitTermination()
-    assert len(streams.committed_versions(spark, f"{scratch}/current")) > len(first)
-    assert same_rows(streams.read_current(spark, scratch), batch_current(spark, feed_dir))
+    stream = stream_table(spark, partial, "policy_changes", max_files_per_trigger=1)
+    streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
+    assert len(streams.committed_versions(spark, f"{scratch}/lapse_rates")) == len(first) + 2
+    expected = batch_current(spark, feed_dir)
+    assert same_rows(streams.read_current(spark, scratch), expected)
+    assert same_rows(streams.read_rates(spark, scratch), streams.current_lapse_rates(expected))
+
+
+def test_replayed_batch_gives_the_same_table(spark, feed_dir, scratch):
+    """A batch whose replacement already happened, replayed as after a crash, changes nothing."""
+    start = ch.start_state(read_table(spark, feed_dir, "policy_extract"))
+    stream = stream_table(spark, feed_dir, "policy_changes", max_files_per_trigger=1)
+    streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
+    before = streams.read_current(spark, scratch).collect()
+    rates_before = streams.read_rates(spark, scratch).collect()
+    upsert = streams._upsert_batch(scratch, 64, True)
+    upsert(read_all_changes(spark, feed_dir).limit(0), 3)
+    assert sorted(map(tuple, streams.read_current(spark, scratch).collect()), key=repr) == \
+        sorted(map(tuple, before), key=repr)
+    assert sorted(map(tuple, streams.read_rates(spark, scratch).collect()), key=repr) == \
+        sorted(map(tuple, rates_before), key=repr)
 
 
 def test_status_counts_and_audit_resume_without_repeats(spark, feed_dir, tmp_path):
