@@ -127,7 +127,8 @@ def initialise_current(start: DataFrame, folder: str, buckets: int, with_rates:
     rows = graded_current(start.select("policy_id", *RECORD_COLUMNS,
                                        F.lit(None).cast("long").alias("last_change_seq"),
                                        F.lit(False).alias("deleted")))
-    rows.select("*", _bucket(buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(table)
+    (rows.select("*", _bucket(buckets)).repartition("_bucket")
+     .write.mode("overwrite").partitionBy("_bucket").parquet(table))
     if with_rates:
         stored = spark.read.parquet(table)
         _with_rate(_contributions(stored)).coalesce(1).write.mode("overwrite").parquet(
@@ -153,7 +154,7 @@ def _upsert_batch(folder: str, buckets: int, with_rates: bool) -> Callable[[Data
                 delta = _add_counts(_contributions(new_rows), _contributions(old), -1)
                 delta.coalesce(1).write.mode("overwrite").parquet(f"{staged}/rates_delta")
             _write_marker(spark, staged, "_STAGED")
-        (spark.read.parquet(f"{staged}/rows").write.mode("overwrite")
+        (spark.read.parquet(f"{staged}/rows").repartition("_bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table))
         if with_rates:
             previous = read_latest(spark, f"{folder}/lapse_rates", before=batch_id + 1)
@@ -166,7 +167,7 @@ def _upsert_batch(folder: str, buckets: int, with_rates: bool) -> Callable[[Data
 
 def start_current_table(start: DataFrame, change_stream: DataFrame, folder: str,
                         available_now: bool = True, with_rates: bool = False,
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int | None = None) -> StreamingQuery:
     """Keep ``<folder>/current`` (and ``<folder>/lapse_rates``) up to date from the stream.
 
     The table is partitioned into ``buckets`` by a hash of policy_id and initialised
@@ -175,7 +176,10 @@ def start_current_table(start: DataFrame, change_stream: DataFrame, folder: str,
     those bucket partitions, so a replayed batch repeats the same replacement.
     Deleted policies stay as tombstone rows until a later change revives them.
     Lapse rates are kept by adding each batch's change in per-product counts.
+    ``buckets`` defaults to the session's shuffle partitions; each bucket is written
+    as one file per batch. Keep the same count for the life of the table.
     """
+    buckets = buckets or int(start.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     initialise_current(start, folder, buckets, with_rates)
     writer = (
         change_stream.writeStream

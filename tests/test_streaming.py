@@ -88,7 +88,7 @@ def test_replayed_batch_gives_the_same_table(spark, feed_dir, scratch):
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
     before = streams.read_current(spark, scratch).collect()
     rates_before = streams.read_rates(spark, scratch).collect()
-    upsert = streams._upsert_batch(scratch, 64, True)
+    upsert = streams._upsert_batch(scratch, int(spark.conf.get("spark.sql.shuffle.partitions")), True)
     upsert(read_all_changes(spark, feed_dir).limit(0), 3)
     assert sorted(map(tuple, streams.read_current(spark, scratch).collect()), key=repr) == \
         sorted(map(tuple, before), key=repr)
