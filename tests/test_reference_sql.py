@@ -10,7 +10,7 @@ import pytest
 from recordgate.plans import queries as q
 from recordgate.plans import reference_sql as sql
 from tests.conftest import tables
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 # (query, reference SQL, whether row order is part of the result)
 CASES = [
