@@ -118,8 +118,8 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
 
     The policy starts from its latest extract record's status, or no state. Changes
     apply in change_seq order; after a delete there is no state (from_status NULL).
-    Redeliveries count once: a copy follows its first delivery in the order and is
-    dropped, and as it repeats the same values it never alters the state.
+    Redeliveries count once: copies are collapsed before ordering (and a copy that
+    still followed its first delivery would be dropped, as it repeats the same values).
     Returns policy_id, change_seq, changed_at, policy_type, from_status, to_status.
 
     The previous event of each change is found with ``with_previous``, which spreads
@@ -129,9 +129,11 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
         "policy_id", F.lit(0).alias("_phase"), F.lit(None).cast("long").alias("change_seq"),
         F.lit("start").alias("change_type"), F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("string").alias("policy_type"), "policy_status")
+    # Copies of a change are identical in these columns: collapsing them first (partial
+    # aggregation, map-side) keeps a change delivered very many times out of one task.
     feed = changes.where(F.col("policy_id").isNotNull()).select(
         "policy_id", F.lit(1).alias("_phase"), "change_seq", "change_type", "changed_at",
-        "policy_type", "policy_status")
+        "policy_type", "policy_status").distinct()
     chunk = F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(
         F.floor(F.col("change_seq") / F.lit(chunk_width))).cast("long")
     events = with_previous(start.unionByName(feed), "policy_id", ["_phase", "change_seq"],
