@@ -202,8 +202,10 @@ def read_rates(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def start_status_counts(change_stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Status counts per day of change, rewritten as a small table after every batch."""
+    # Copies of a change are identical, so filtering before the dedupe is the same as
+    # after it and keeps deletes out of the dedupe state.
     graded = quality.apply_gate(
-        change_stream.dropDuplicates(["change_seq"]).where(F.col("change_type") != ch.DELETE),
+        change_stream.where(F.col("change_type") != ch.DELETE).dropDuplicates(["change_seq"]),
         lp.POLICY_RULES,
     )
     counts = graded.groupBy(utc_date("changed_at").alias("change_date"), "dq_status").agg(
@@ -223,11 +225,10 @@ def start_status_counts(change_stream: DataFrame, folder: str, available_now: bo
 
 def start_audit_log(change_stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Append one audit row per gender correction of a non-delete change (exactly once)."""
-    std = quality.standardise(
-        change_stream.dropDuplicates(["change_seq"]).where(F.col("change_type") != ch.DELETE),
-        [lp.GENDER],
-    )
-    rows = std.where(F.coalesce(lp.GENDER.corrected(), F.lit(False))).select(
+    # Only corrected, non-delete changes reach the dedupe state (copies are identical).
+    std = quality.standardise(change_stream.where(F.col("change_type") != ch.DELETE), [lp.GENDER])
+    corrected = std.where(F.coalesce(lp.GENDER.corrected(), F.lit(False))).dropDuplicates(["change_seq"])
+    rows = corrected.select(
         "change_seq", "policy_id",
         F.lit(lp.GENDER.source).alias("field_name"),
         F.col(lp.GENDER.source).alias("old_value"),
