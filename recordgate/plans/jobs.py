@@ -208,9 +208,9 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
     report.gold = targets.gold.read(spark)
     log.info("run %s\n%s", run_id, report.describe())
     if targets.export_dir:
+        reason_summary = targets.reason_summary.read(spark).orderBy(F.desc("count"), "reason")
         report.exports = export_csv(targets.export_dir, report.gold, status_summary.orderBy("dq_status"),
-                                      targets.reason_summary.read(spark).orderBy(F.desc("count"), "reason"),
-                                      report.run_audit)
+                                    reason_summary, report.run_audit)
     return report
 
 
