@@ -2,6 +2,7 @@
 
     python -m recordgate run --tables /data/feeds --out /data/policies [--format parquet]
     python -m recordgate run --csv /data/extract.csv --out /data/policies
+    python -m recordgate run --tables /data/feeds --database policies [--export /data/extracts]
     python -m recordgate query lapse_rate_by_segment --tables /data/feeds [--out /data/result]
     python -m recordgate list
 """
@@ -33,7 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="batch run: Bronze, gate, Gold, audit, summaries, CSV extracts")
     run.add_argument("--tables", help="folder holding policy_extract.parquet")
     run.add_argument("--csv", help="headed CSV extract to read instead, under the declared schema")
-    run.add_argument("--out", required=True, help="folder for the layers")
+    run.add_argument("--out", help="folder for the layers")
+    run.add_argument("--database", help="write the layers as catalog tables in this database instead")
+    run.add_argument("--export", help="folder for the CSV extracts when writing catalog tables")
     run.add_argument("--format", default="parquet")
     run.add_argument("--run-id")
     query = sub.add_parser("query", help="run one query and show or write its result")
@@ -61,7 +64,13 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         source = (jobs.read_source_csv(spark, args.csv) if args.csv
                   else read_table(spark, args.tables, "policy_extract"))
-        targets = jobs.RunTargets.under(args.out.rstrip("/"), fmt=args.format)
+        if (args.out is None) == (args.database is None):
+            print("give exactly one of --out or --database", file=sys.stderr)
+            return 2
+        if args.database:
+            targets = jobs.RunTargets.tables(args.database, fmt=args.format, export_dir=args.export)
+        else:
+            targets = jobs.RunTargets.under(args.out.rstrip("/"), fmt=args.format)
         report = jobs.run_policy_quality(source, targets, run_id=args.run_id)
         print(report.describe())
         return 0
