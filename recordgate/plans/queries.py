@@ -430,6 +430,13 @@ def policy_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_into_current(extract(spark, tables_dir), policy_changes(spark, tables_dir), target)
 
 
+def current_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality status counts of the current book: the extract with the change feed applied,
+    each surviving policy graded once (the live book's quality, not the raw feed's)."""
+    current = changes.merge_feed(extract(spark, tables_dir), policy_changes(spark, tables_dir))
+    return metrics.status_summary(quality.apply_gate(current, lp.POLICY_RULES))
+
+
 def policy_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The policy table as it stood at the moment: changes after it are cut at the scan."""
     feed = read_table(spark, tables_dir, "policy_changes", stored_filter=lambda stored: stored_at_or_before(

@@ -498,3 +498,8 @@ SELECT f.distribution_channel, f.reason, f.severity, f.position::INT AS position
 FROM fired f JOIN totals t ON f.distribution_channel IS NOT DISTINCT FROM t.distribution_channel
 GROUP BY f.distribution_channel, f.reason, f.severity, f.position
 """
+
+CURRENT_STATUS_COUNTS = "WITH merged AS (" + MERGED_POLICIES + ")" + GATE_CTE.replace(
+    "WITH std AS (", ", std AS (").replace("FROM policy_extract", "FROM merged") + """
+SELECT dq_status, count(*)::BIGINT AS count FROM graded GROUP BY dq_status ORDER BY dq_status
+"""

@@ -69,6 +69,7 @@ CASES = [
     (q.streaming_status_counts, sql.STATUS_PER_CHANGE_DAY, False),
     (q.lapse_rate_by_duration_year, sql.LAPSE_BY_POLICY_YEAR, True),
     (q.rule_hits_by_channel, sql.RULE_HITS_PER_CHANNEL, False),
+    (q.current_status_summary, sql.CURRENT_STATUS_COUNTS, True),
 ]
 
 
