@@ -37,18 +37,22 @@ SLICE_CHANNEL = "IFA"
 
 
 def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The policy extract under its declared schema."""
     return read_table(spark, tables_dir, "policy_extract")
 
 
 def graded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The policy extract graded by the preset rules."""
     return quality.apply_gate(extract(spark, tables_dir), lp.POLICY_RULES)
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: graded records that are not BLOCKED, with duration as of 2025-01-01 and the lapse flag."""
     return enrich.enrich(graded(spark, tables_dir), AS_OF)
 
 
 def eligible_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold policies still exposed to lapsing (status exactly Active or Lapsed)."""
     return enrich.eligible(gold(spark, tables_dir), lp.LAPSE_ELIGIBLE_STATUSES)
 
 
@@ -103,26 +107,32 @@ def standardisation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- quality summaries --------------------------------------------------------------
 
 def dq_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per quality status that occurs, ordered by status name."""
     return metrics.status_summary(graded(spark, tables_dir))
 
 
 def dq_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records carrying each single reason; a record with several reasons counts under each."""
     return metrics.reason_summary(graded(spark, tables_dir))
 
 
 def dq_reason_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per complete reason text, the combination of rules that fired."""
     return metrics.reason_combinations(graded(spark, tables_dir))
 
 
 def dq_status_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of PASS, DEGRADED and BLOCKED; always three rows."""
     return metrics.status_shares(graded(spark, tables_dir))
 
 
 def dq_status_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status counts and blocked share per distribution channel."""
     return metrics.status_by_segment(graded(spark, tables_dir), "distribution_channel")
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of each non-NULL policy status and distribution channel value."""
     return metrics.value_counts(extract(spark, tables_dir), ["policy_status", "distribution_channel"])
 
 
@@ -152,6 +162,7 @@ def lapse_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lapse_rate_by_start_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lapse rate per year the policy started (strictly parsed start date; NULL its own group)."""
     rows = eligible_gold(spark, tables_dir).withColumn(
         "start_year", F.year(enrich.start_date("policy_start_date")))
     return (metrics.lapse_rates(rows, ["start_year"], round_to=4)
@@ -160,6 +171,7 @@ def lapse_rate_by_start_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lapse_rate_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lapse rate per ten-year age band (NULL age its own group)."""
     rows = eligible_gold(spark, tables_dir).withColumn(
         "age_band", (F.floor(F.col("age") / 10) * 10).cast("int"))
     return (metrics.lapse_rates(rows, ["age_band"], round_to=4)
@@ -181,6 +193,7 @@ def lapse_rate_by_duration_year(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty equal-width bins of policy duration over Gold."""
     return metrics.histogram(gold(spark, tables_dir), "policy_duration_years", bins=30)
 
 
@@ -213,31 +226,38 @@ def audit_multi_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulated audit table under its declared schema."""
     return read_table(spark, tables_dir, "correction_log")
 
 
 def audit_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows whose policy number contains a match of the search pattern, ignoring case."""
     return audit.search(correction_log(spark, tables_dir), AUDIT_SEARCH_TEXT)
 
 
 def audit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rows in the audit table."""
     return audit.count_rows(correction_log(spark, tables_dir))
 
 
 def audit_rerun_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections logged more than once, with how often and when."""
     return audit.rerun_duplicates(correction_log(spark, tables_dir))
 
 
 def audit_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections and distinct policies per UTC day and field."""
     log = correction_log(spark, tables_dir)
     return audit.daily_counts(log, utc_date("transformed_at"))
 
 
 def audit_latest_per_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest logged correction of each field of each policy."""
     return audit.latest_per_key(correction_log(spark, tables_dir))
 
 
 def audit_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each (field, old value, new value) correction was logged, and for how many policies."""
     return audit.change_summary(correction_log(spark, tables_dir))
 
 
@@ -307,42 +327,50 @@ SEED = 42
 
 
 def upstream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upstream extract under its declared schema."""
     return read_table(spark, tables_dir, "upstream_extract")
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upstream columns the policy record needs, money columns under their UK names."""
     return prepare.conform_columns(upstream(spark, tables_dir))
 
 
 def recode_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source product names next to their UK names (exact-match recode)."""
     return upstream(spark, tables_dir).select(
         "row_key", F.col("policy_type").alias("source_policy_type"),
         prepare.recode_product(F.col("policy_type")).alias("policy_type"))
 
 
 def clean_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer identifiers with the filler token and edge hyphens removed."""
     return upstream(spark, tables_dir).select(
         "row_key", F.col("customer_id").alias("source_customer_id"),
         prepare.clean_customer_id(F.col("customer_id")).alias("customer_id"))
 
 
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable policy number per upstream row (POL- plus 16 hex digits)."""
     return upstream(spark, tables_dir).select(
         "row_key", prepare.surrogate_policy_id(SEED, lp.POLICY_ID_WIDTH).alias("policy_id"))
 
 
 def weighted_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel and months in arrears drawn with the preset weights, per row key."""
     return upstream(spark, tables_dir).select(
         "row_key", prepare.draw_channel(SEED).alias("distribution_channel"),
         prepare.draw_arrears(SEED).alias("months_in_arrears"))
 
 
 def date_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A start date drawn uniformly from 2000-01-01 to 2024-06-30, per row key."""
     return upstream(spark, tables_dir).select(
         "row_key", prepare.draw_start_date(SEED).alias("policy_start_date"))
 
 
 def derive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy status derived from drawn arrears and start date with the preset chances."""
     drawn = upstream(spark, tables_dir).select(
         "row_key", prepare.draw_start_date(SEED).alias("policy_start_date"),
         prepare.draw_arrears(SEED).alias("months_in_arrears"))
@@ -351,14 +379,17 @@ def derive_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly four percent of rows, in five near-equal defect groups."""
     return prepare.sample_split(upstream(spark, tables_dir), SEED)
 
 
 def conform_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upstream row as the sixteen-column UK policy record."""
     return prepare.conform_source(upstream(spark, tables_dir), SEED)
 
 
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conformed records with repeatable defects in the sampled four percent."""
     return prepare.inject_defects(prepare.conform_source(upstream(spark, tables_dir), SEED), SEED)
 
 
@@ -370,43 +401,53 @@ def prepare_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- profiling ---------------------------------------------------------------------
 
 def duplicate_policy_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy numbers sent in more than one record, with how many versions."""
     return profile.repeated_keys(extract(spark, tables_dir), "policy_id", POLICY_RECORD_COLUMNS, "record_key")
 
 
 def latest_record_per_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last received record of each policy number."""
     return profile.latest_per_key(extract(spark, tables_dir), "policy_id", "record_key")
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per group of identical records, with the number of copies."""
     return profile.collapse_copies(extract(spark, tables_dir), POLICY_RECORD_COLUMNS, "record_key")
 
 
 def customer_policy_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct policies and total cover per policyholder."""
     return profile.holder_concentration(extract(spark, tables_dir), "customer_id", "policy_id", "sum_assured_gbp")
 
 
 def top_customers_by_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten policyholders with the largest total cover among Gold policies."""
     return profile.top_holders(gold(spark, tables_dir), "customer_id", "sum_assured_gbp", 10)
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, empty strings and distinct values per column of the extract."""
     return profile.null_profile(extract(spark, tables_dir))
 
 
 def unparseable_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose start date text is present but not a valid ISO date."""
     return profile.unparseable_dates(extract(spark, tables_dir), "policy_start_date", ["record_key", "policy_id"])
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and estimated distinct policyholders per product."""
     return approximate.distinct_per_group(extract(spark, tables_dir), "policy_type", "customer_id")
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of duration per product over Gold."""
     return approximate.quantiles_per_group(gold(spark, tables_dir), "policy_type", "policy_duration_years",
                                            [0.25, 0.5, 0.75, 0.9], ["p25", "p50", "p75", "p90"])
 
 
 def approx_frequent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values held by about one percent of records or more, per categorical column."""
     return approximate.frequent_values(extract(spark, tables_dir), [
         "gender", "health_status", "policy_type", "distribution_channel", "policy_status"])
 
@@ -417,10 +458,12 @@ STATE_MOMENT = datetime(2024, 10, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def policy_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed under its declared schema."""
     return read_table(spark, tables_dir, "policy_changes")
 
 
 def change_feed_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per change, with its earliest arrival and number of deliveries."""
     return changes.dedupe_changes(policy_changes(spark, tables_dir))
 
 
@@ -445,22 +488,26 @@ def policy_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of status changes (from, to) over the change feed."""
     return changes.transition_counts(
         changes.status_transitions(extract(spark, tables_dir), policy_changes(spark, tables_dir)))
 
 
 def lapse_events_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transitions into Lapsed per month of change and product."""
     transitions = changes.status_transitions(extract(spark, tables_dir), policy_changes(spark, tables_dir))
     month = F.trunc(utc_date("changed_at"), "month")
     return changes.lapse_events_by_month(transitions, month)
 
 
 def late_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes, late changes and largest lateness per UTC day of change."""
     day = utc_date("changed_at")
     return changes.lateness_report(policy_changes(spark, tables_dir), day)
 
 
 def most_changed_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty policies changed most often."""
     return changes.most_changed(policy_changes(spark, tables_dir), 20)
 
 
@@ -486,12 +533,14 @@ def streaming_lapse_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status counts per day of change kept by the stream, after the whole feed."""
     folder = _run_dir(spark, "streaming_status_counts")
     streams.start_status_counts(stream_table(spark, tables_dir, "policy_changes"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/status_counts")
 
 
 def streaming_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows of gender corrections appended by the stream, after the whole feed."""
     folder = _run_dir(spark, "streaming_audit_log")
     streams.start_audit_log(stream_table(spark, tables_dir, "policy_changes"), folder).awaitTermination()
     return spark.read.parquet(f"{folder}/audit")
