@@ -98,11 +98,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     or ``<name>-*.parquet`` (later deliveries), so new files of the feed are picked
     up as they land.
     """
-    raw_schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = (
-        spark.readStream.schema(raw_schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    pattern = f"{name}*.parquet"
+    raw_schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir).schema
+    reader = spark.readStream.schema(raw_schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform_to_schema(reader.parquet(tables_dir), TABLE_SCHEMAS[name])
