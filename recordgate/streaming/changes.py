@@ -119,17 +119,21 @@ def _write_marker(spark: SparkSession, path: str, marker: str) -> None:
 
 
 def initialise_current(start: DataFrame, folder: str, buckets: int, with_rates: bool) -> None:
-    """Write the starting table (graded, bucketed by policy_id) once; a later start keeps it."""
+    """Write the starting table (graded, bucketed by policy_id) and starting rates once.
+
+    Each part is skipped when already complete, so a restart after a stop during
+    initialisation finishes it instead of starting over or skipping it.
+    """
     spark = start.sparkSession
     table = f"{folder}/current"
-    if _has_marker(spark, table):
-        return
-    rows = graded_current(start.select("policy_id", *RECORD_COLUMNS,
-                                       F.lit(None).cast("long").alias("last_change_seq"),
-                                       F.lit(False).alias("deleted")))
-    (rows.select("*", _bucket(buckets)).repartition("_bucket")
-     .write.mode("overwrite").partitionBy("_bucket").parquet(table))
-    if with_rates:
+    if not _has_marker(spark, table):
+        rows = graded_current(start.select("policy_id", *RECORD_COLUMNS,
+                                           F.lit(None).cast("long").alias("last_change_seq"),
+                                           F.lit(False).alias("deleted")))
+        (rows.select("*", _bucket(buckets)).repartition("_bucket")
+         .write.mode("overwrite").partitionBy("_bucket").parquet(table))
+    if with_rates and not committed_versions(spark, f"{folder}/lapse_rates"):
+        # Batches write rates only after initialisation, so the table is still the start here.
         stored = spark.read.parquet(table)
         _with_rate(_contributions(stored)).coalesce(1).write.mode("overwrite").parquet(
             version_path(f"{folder}/lapse_rates", 0))
