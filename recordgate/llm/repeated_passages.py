@@ -4,15 +4,17 @@ Suffixes are ordered only through their first ``length`` bytes, by passes from t
 most significant digit on, and a group that has come down to one suffix takes no part
 in later passes. After the last pass, equal groups are exactly the repeated windows.
 
-1. The first digit is the least 24-byte gram of the window, by hash. Neighbouring
+1. The first digit is the least 32-byte gram of the window, by hash. Neighbouring
    suffixes mostly share it, so a run of them travels as one row.
 2. The second digit is the whole content of such a run. Runs that are equal in it
    are equal in every window.
 3. Only runs that share the first digit but differ in the second, as happens where a
-   shared passage begins or ends, are taken apart: the last digit is the window itself.
+   shared passage begins or ends, go on with their bytes. Their windows are sorted by
+   eight bytes a pass until the full length is compared.
 
 Each task settles repeats among its own rows first, so a passage that occurs in a third
-of all documents sends one row per task and digit, not one per document.
+of all documents sends one row per task and digit, not one per document. Runs of a very common
+first digit are dealt over tasks by whole windows instead.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 from recordgate.llm.hashing import RangeHasher, mix, text_bytes, text_slices
 from recordgate.session import ensure_checkpoint_dir
 
-GRAM = 24
+GRAM = 32
+#: Open runs with one first digit from which they are dealt by whole windows.
+COMMON = 2000
 SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 
@@ -117,44 +121,112 @@ def _runs(length: int):
     return run
 
 
-def _windows(length: int):
-    """Every window of the runs still open, one row each."""
+def _open_runs(length: int):
+    """The bytes of runs still open, keyed by first digit, or by the whole window where that is common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = []
-            for doc_id, text, runs in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
-                                          batch.column("runs").to_pylist()):
-                start, n, still_open = _unpack(runs)
-                for s, m in zip(start[still_open].tolist(), n[still_open].tolist()):
-                    found.append((doc_id, s, m, text[s : s + m - 1 + length]))
-            for k in range(0, len(found), 4000):
-                part = found[k : k + 4000]
-                n = np.array([p[2] for p in part])
-                begin = np.cumsum([0] + [len(p[3]) for p in part[:-1]])
-                inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = np.repeat(begin, n) + inside
-                hasher = RangeHasher(np.frombuffer(b"".join(p[3] for p in part), np.uint8))
-                half = length // 2
-                yield _settle(hasher(at, at + half), hasher(at + half, at + length),
-                              np.repeat(np.array([p[0] for p in part]), n),
-                              np.repeat(np.array([p[1] for p in part]), n) + inside, np.ones(len(at), np.int64))
+            rows, windows = [], {}
+            for doc_id, text, runs in sorted(zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
+                                                 batch.column("runs").to_pylist()), key=lambda r: r[0]):
+                start, n, state = _unpack(runs)
+                for s, m, kind in sorted(zip(start.tolist(), n.tolist(), state.tolist())):
+                    if kind == 1:
+                        rows.append((doc_id, s, m, text[s : s + m - 1 + length], False))
+                    elif kind == 2:
+                        for k in range(s, s + m):
+                            window = text[k : k + length]
+                            rows.append((doc_id, k, 1, b"" if window in windows else window, True))
+                            windows[window] = True
+            for k in range(0, len(rows), 5000):
+                doc, start, n, content, common = zip(*rows[k : k + 5000])
+                sizes = np.array([len(c) for c in content])
+                begin = np.cumsum(sizes) - sizes
+                hasher = RangeHasher(np.frombuffer(b"".join(content), np.uint8))
+                key = mix(np.array(doc, np.int64).astype(np.uint64) + np.array(start, np.uint64))
+                if sizes.any():
+                    grams, least = _least_grams(hasher, int(sizes.sum()), length)
+                    key = np.where(sizes > 0, grams[least[np.minimum(begin, len(least) - 1)]], key)
+                    whole = np.array(common) & (sizes > 0)
+                    key[whole] = hasher(begin[whole], begin[whole] + length)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
+                                                  pa.array(n, pa.int64()), pa.array(content, pa.binary())],
+                                                 names=["key", "doc_id", "start", "n", "content"])
+    return run
+
+
+def _equal_windows(group: np.ndarray, at: np.ndarray, buffer: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Radix sort of the windows at ``at``, within ``group``: those with an equal, and their final group."""
+    padded = np.concatenate([buffer, np.zeros(8, np.uint8)]).astype(np.uint64)
+    digits = np.zeros(len(buffer), np.uint64)
+    for k in range(8):
+        digits = digits << np.uint64(8) | padded[k : k + len(buffer)]
+    rows = np.arange(len(at))
+    for depth in range(0, length, 8):
+        digit = digits[at[rows] + depth] >> np.uint64(8 * max(0, depth + 8 - length))
+        order = np.lexsort((digit, group))
+        rows, group, digit = rows[order], group[order], digit[order]
+        new = np.append(True, (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])) if len(rows) else np.zeros(0, bool)
+        alone = new & np.append(new[1:], True)
+        group, rows = np.cumsum(new)[~alone], rows[~alone]
+    return rows, group
+
+
+def _sort_windows(length: int):
+    """Windows of open runs that repeat an earlier one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def judged() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            key, doc, start, n = (table.column(c).to_numpy() for c in ("key", "doc_id", "start", "n"))
+            content = table.column("content").to_pylist()
+            sizes = np.array([len(c) for c in content])
+            full = sizes > 0
+            windows = np.where(full, n, 0)
+            inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            owner = np.repeat(np.arange(len(key)), windows)
+            rows, group = _equal_windows(key[owner], (np.cumsum(sizes) - sizes)[owner] + inside,
+                                         np.frombuffer(b"".join(content), np.uint8), length)
+            d, s = doc[owner[rows]], start[owner[rows]] + inside[rows]
+            order = np.lexsort((s, d, group))
+            late = order[1:][group[order[1:]] == group[order[:-1]]]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([d[late], doc[~full]])),
+                                               pa.array(np.concatenate([s[late], start[~full]]))], names=["doc_id", "start"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("key").to_numpy()
+            last = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1])
+            if held and (last or held[-1].column("key")[-1].as_py() != keys[0]):
+                # a key may go on in the next batch, so its rows wait
+                ends = int(np.searchsorted(keys != held[-1].column("key")[-1].as_py(), True)) if last else 0
+                held.append(batch.slice(0, max(ends, last)))
+                yield judged()
+                held = []
+                batch = batch.slice(max(ends, last))
+            if batch.num_rows:
+                held.append(batch)
+        if held:
+            yield judged()
     return run
 
 
 def _unpack(runs: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and state (0 repeated, 1 open, 2 open and common) of packed runs."""
     packed = np.array(runs or [], np.int64)
-    return packed >> 23, (packed >> 1) & ((1 << 22) - 1), (packed & 1).astype(bool)
+    return packed >> 24, (packed >> 2) & ((1 << 22) - 1), packed & 3
 
 
-def _per_document(rows: DataFrame, last: bool = False) -> DataFrame:
-    """Repeated runs packed into one array per document, with runs still open unless this pass is the last."""
+def _per_document(rows: DataFrame) -> DataFrame:
+    """Repeated runs and runs still open, packed into one array per document."""
     group = Window.partitionBy("settled", "digit")
     same = F.col("content") == F.lag("content").over(group.orderBy("content", "doc_id", "start"))
     mixed = F.min("content").over(group) != F.max("content").over(group)
     return (rows.withColumn("again", F.col("settled") | F.coalesce(same, F.lit(False)))
-            .withColumn("open", F.lit(False) if last else mixed).where("again or open")
+            .withColumn("open", mixed).withColumn("size", F.count("*").over(group)).where("again or open")
             .groupBy("doc_id").agg(F.collect_list(F.expr(
-                "shiftleft(start, 23) + shiftleft(n, 1) + if(again, 0L, 1L)")).alias("runs")))
+                f"shiftleft(start, 24) + shiftleft(n, 2) + if(again, 0L, if(size > {COMMON}, 2L, 1L))")).alias("runs")))
 
 
 def _cut(length: int, with_text: bool):
@@ -165,8 +237,9 @@ def _cut(length: int, with_text: bool):
                                            batch.column("windows").to_pylist()):
                 kept, position, removed, spans = [], 0, 0, 0
                 if runs or windows:
-                    start, n, still_open = _unpack((runs or []) + (windows or []))
-                    start, n = start[~still_open], n[~still_open]
+                    start, n, state = _unpack(runs)
+                    start = np.concatenate([start[state == 0], np.array(windows or [], np.int64)])
+                    n = np.concatenate([n[state == 0], np.ones(len(start) - (state == 0).sum(), np.int64)])
                     order = np.argsort(start)
                     start, end = start[order], np.maximum.accumulate((start + n - 1 + length)[order])
                     new = np.flatnonzero(np.append(True, start[1:] > end[:-1])) if len(start) else np.zeros(0, int)
@@ -204,9 +277,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, with_text: bool
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     known = docs.where("doc_id is not null")
     runs = _per_document(known.mapInArrow(_runs(length), RUN_SCHEMA)).checkpoint()
-    unclear = runs.where("exists(runs, r -> r % 2 = 1)")
-    windows = _per_document(known.join(unclear, "doc_id").mapInArrow(_windows(length), RUN_SCHEMA), last=True)
-    joined = (known.join(runs, "doc_id", "left").join(windows.withColumnRenamed("runs", "windows"), "doc_id", "left")
+    unclear = runs.where("exists(runs, r -> r % 4 <> 0)")
+    bytes_of_runs = known.join(unclear, "doc_id").mapInArrow(
+        _open_runs(length), "key bigint, doc_id bigint, start bigint, n bigint, content binary")
+    windows = (bytes_of_runs.repartition("key").sortWithinPartitions("key")
+               .mapInArrow(_sort_windows(length), "doc_id bigint, start bigint")
+               .groupBy("doc_id").agg(F.collect_list("start").alias("windows")))
+    joined = (known.join(runs, "doc_id", "left").join(windows, "doc_id", "left")
               .unionByName(docs.where("doc_id is null"), allowMissingColumns=True))
     return joined.mapInArrow(
         _cut(length, with_text),
