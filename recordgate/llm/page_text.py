@@ -22,6 +22,8 @@ from recordgate.llm.hashing import text_slices, word_hashes
 PATH_SIZE, WORD_SIZE, MEASURES = 512, 32, 6
 INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 16
+#: Share of each weight that a training step takes away, so that chance words don't count.
+DECAY = 0.001
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -105,12 +107,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class BlockLabeller:
-    """A bidirectional LSTM over block vectors with one article probability per block."""
+    """A bidirectional LSTM over block vectors; its states and the block's own vector give the article probability."""
 
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.weights = [rng.normal(0, 0.15, s).astype(np.float32) for s in (
-            (INPUTS, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN), (INPUTS, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN), (2 * HIDDEN,))]
+            (INPUTS, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN), (INPUTS, 4 * HIDDEN), (HIDDEN, 4 * HIDDEN), (2 * HIDDEN,), (INPUTS,))]
 
     def _read(self, x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray):
         """States of one direction; ``x`` is time, page, input."""
@@ -152,7 +154,7 @@ class BlockLabeller:
         return x, mask
 
     def _states(self, x: np.ndarray, mask: np.ndarray):
-        w, u, w2, u2, _ = self.weights
+        w, u, w2, u2 = self.weights[:4]
         ahead, back = self._read(x, mask, w, u), self._read(x[::-1], mask[::-1], w2, u2)
         return ahead, back, np.concatenate([np.stack([s[-1] for s in ahead]), np.stack([s[-1] for s in back])[::-1]], axis=2)
 
@@ -162,7 +164,8 @@ class BlockLabeller:
         order = [k for k in np.argsort([len(p) for p in pages]) if len(pages[k])]
         for s in range(0, len(order), 64):
             some = order[s : s + 64]
-            found = _sigmoid(self._states(*self._batch([pages[k] for k in some]))[2] @ self.weights[4])
+            x, mask = self._batch([pages[k] for k in some])
+            found = _sigmoid(self._states(x, mask)[2] @ self.weights[4] + x @ self.weights[5])
             for column, k in enumerate(some):
                 out[k] = found[: len(pages[k]), column]
         return out
@@ -170,7 +173,7 @@ class BlockLabeller:
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 12, rate: float = 0.01) -> BlockLabeller:
         """Train on labelled pages by Adam."""
         rng = np.random.default_rng(11)
-        m, v, step = [0.0] * 5, [0.0] * 5, 0
+        m, v, step = [0.0] * 6, [0.0] * 6, 0
         alike = np.argsort([len(p) for p in pages], kind="stable")  # pages of like length make short batches
         batches = [alike[s : s + 16] for s in range(0, len(alike), 16)]
         for left in range(rounds, 0, -1):
@@ -180,15 +183,15 @@ class BlockLabeller:
                 for column, k in enumerate(some):
                     y[: len(labels[k]), column] = labels[k]
                 ahead, back, h = self._states(x, mask)
-                error = (_sigmoid(h @ self.weights[4]) - y) * mask[:, :, 0] / mask.sum()
+                error = (_sigmoid(h @ self.weights[4] + x @ self.weights[5]) - y) * mask[:, :, 0] / mask.sum()
                 dh = error[:, :, None] * self.weights[4]
                 grads = [*self._learn(x, mask, self.weights[1], ahead, dh[:, :, :HIDDEN]),
                          *self._learn(x[::-1], mask[::-1], self.weights[3], back, dh[::-1, :, HIDDEN:]),
-                         np.tensordot(error, h, ([0, 1], [0, 1]))]
+                         np.tensordot(error, h, ([0, 1], [0, 1])), np.tensordot(error, x, ([0, 1], [0, 1]))]
                 step += 1
                 for k, g in enumerate(grads):
                     m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.99 * v[k] + 0.01 * g * g
-                    self.weights[k] = self.weights[k] - rate * left / rounds * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-7)
+                    self.weights[k] = self.weights[k] * (1 - DECAY) - rate * left / rounds * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.99**step)) + 1e-7)
         return self
 
 
@@ -254,7 +257,7 @@ def made_page(rng: np.random.Generator, words: list[str]) -> tuple[str, set[str]
     return "<html><body>" + (f"<div>{inside}</div>" if rng.random() < 0.3 else inside) + "</body></html>", kept
 
 
-def train_labeller(words: list[str], pages: int = 500, seed: int = 5) -> BlockLabeller:
+def train_labeller(words: list[str], pages: int = 900, seed: int = 5) -> BlockLabeller:
     """A labeller trained on ``pages`` made-up pages written with ``words``."""
     rng = np.random.default_rng(seed)
     x, y = [], []
