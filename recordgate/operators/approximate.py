@@ -7,31 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose estimate is below this are recounted exactly; the sketch's relative
-# error (1% standard error) is then irrelevant where small counts must be exact.
-EXACT_BELOW = 1000
+# Nominal entries of a sketch, as a power of two: counts below 16384 are exact, larger ones
+# have a relative standard error under one percent.
+SKETCH_BITS = 14
 
 
-def distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Per group: exact row count and the distinct non-NULL ``value`` count.
+def distinct_per_group(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: exact row count and the distinct non-NULL ``value`` count, from one sketch per group.
 
-    A HyperLogLog++ sketch (``rsd`` relative standard error) per group, so large groups
-    cost one pass with a few kilobytes of state each. Groups estimated below
-    ``EXACT_BELOW`` are recounted exactly on their (small) rows only.
+    The prefix makes an empty string a value like any other; the sketch skips empty input.
     """
-    sketch = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(value, rsd).alias("_estimate"),
-    )
-    small = sketch.where(F.col("_estimate") < EXACT_BELOW).select(group)
-    exact = (
-        df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    joined = sketch.join(exact, sketch[group].eqNullSafe(exact[group]), "left").select(
-        sketch[group], "records", F.coalesce(F.col("_exact"), F.col("_estimate")).alias("distinct_customers"))
-    return joined
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(value)), SKETCH_BITS)
+    return df.groupBy(group).agg(F.count(F.lit(1)).alias("records"),
+                                 F.theta_sketch_estimate(sketch).alias("distinct_customers"))
 
 
 def quantiles_per_group(df: DataFrame, group: str, value: str, fractions: Sequence[float],

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordgate.operators.enrich import eligible
 from recordgate.operators.quality import BLOCKED, DEGRADED, PASS, REASON_SEPARATOR
 
 LAPSED = "Lapsed"
@@ -46,11 +47,11 @@ def lapse_rates(eligible_rows: DataFrame, by: Sequence[Column | str], round_to:
     return agg.withColumn("lapse_rate", _rate(F.col("lapsed_count"), F.col("eligible_count"), round_to))
 
 
-def lapse_rate_by_segment(eligible_rows: DataFrame, segment_col: str, round_to: int | None = 4,
+def lapse_rate_by_segment(gold: DataFrame, segment_col: str, round_to: int | None = 4,
                           keep_null_segments: bool = True) -> DataFrame:
-    """Lapse rate per value of one column, highest first, then by segment value."""
+    """Lapse rate per value of one column among policies exposed to lapsing, highest first, then by segment value."""
     return (
-        lapse_rates(eligible_rows, [segment_col], round_to, keep_null_segments)
+        lapse_rates(eligible(gold), [segment_col], round_to, keep_null_segments)
         .select(segment_col, "lapsed_count", "eligible_count", "lapse_rate")
         .orderBy(F.desc("lapse_rate"), F.asc_nulls_first(segment_col))
     )

@@ -95,7 +95,7 @@ def read_source_csv(spark: SparkSession, path: str) -> DataFrame:
     ``_corrupt_record``; the batch run blocks such rows instead of letting them pass.
     """
     from recordgate.sources.readers import read_csv
-    return read_csv(spark, path, schema=POLICY_EXTRACT, corrupt_column=CORRUPT_COLUMN)
+    return read_csv(spark, path, schema=POLICY_EXTRACT, corrupt_column=CORRUPT_COLUMN, generated_key="record_key")
 
 
 def _bronze_schema(source: DataFrame) -> StructType:

@@ -7,7 +7,6 @@ Only a local-mode session with neither setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -75,8 +74,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: ``<work root>/<name>/<UTC time>-<random>``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     path = f"{work_root(spark)}/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

@@ -68,39 +68,51 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             corrupt_column: str | None = None) -> DataFrame:
+             corrupt_column: str | None = None, multi_line: bool = False,
+             generated_key: str | None = None) -> DataFrame:
     """Scan headed CSV as it is: with a declared schema, or with inferred types.
 
-    With a schema, a cell that does not parse becomes NULL and, if
+    A schema is bound by the header's names, whatever their order; other columns of the
+    file are left out. A cell that does not parse becomes NULL and, if
     ``corrupt_column`` is given, the raw line is kept there so a rule can block it.
-    Text is not trimmed.
+    If the file lacks ``generated_key``, rows get a unique number there. Text is not trimmed.
+    Set ``multi_line`` if cells hold line breaks; such files are read by one task each.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
+    declared = {f.name: f for f in schema.fields}
+    found = reader.csv(path).columns
+    if missing := set(declared) - set(found) - {generated_key}:
+        raise SchemaMismatch(f"missing columns {sorted(missing)}; found {sorted(found)}")
+    result = [F.col(f.name) if f.name in found else (F.monotonically_increasing_id() + 1).cast(f.dataType).alias(f.name)
+              for f in schema.fields]
+    schema = StructType([declared.get(c, StructField(c, StringType(), True)) for c in found])
     if corrupt_column:
+        result.append(F.col(corrupt_column))
         schema = StructType(schema.fields + [StructField(corrupt_column, StringType(), True)])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(path).select(*result)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a feed's Parquet files as a stream under the declared schema.
 
-    The stream takes every file in ``tables_dir`` whose name is ``<name>.parquet``
-    or ``<name>-*.parquet`` (later deliveries), so new files of the feed are picked
-    up as they land.
+    The stream takes ``<name>.parquet`` and later deliveries ``<name>-*.parquet`` in
+    ``tables_dir``, each a file or a folder of files, so new ones are picked up as they land.
+    Streaming state of the session is kept on disk, since it grows with the feed.
     """
-    pattern = f"{name}*.parquet"
-    raw_schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir).schema
-    reader = spark.readStream.schema(raw_schema).option("pathGlobFilter", pattern)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    path = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform_to_schema(reader.parquet(tables_dir), TABLE_SCHEMAS[name])
+    return conform_to_schema(reader.parquet(path), TABLE_SCHEMAS[name])

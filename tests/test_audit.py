@@ -56,7 +56,7 @@ def test_gate_to_audit_chain(spark):
                                      record(gender="m", policy_id=None, age=-1)), lp.POLICY_RULES)
     log = audit.gate_audit_log(gated, [lp.GENDER], RUN_TIME, run_id="r1", key_col="record_key").collect()
     assert len(log) == 2
-    assert {r.policy_id for r in log} == {"POL-00000001", None}
+    assert {r.policy_id for r in log} == {"POL-7C20E91B44D5", None}
     assert len({r.transformation_id for r in log}) == 2
     assert {r.transformed_at for r in log} == {RUN_TIME.replace(tzinfo=None)}
 

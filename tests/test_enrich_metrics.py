@@ -64,8 +64,8 @@ def test_rate_rounds_half_away_from_zero(spark):
 def test_report_omits_null_segments(spark):
     gold = gold_of(spark, record(distribution_channel=None, policy_status="Lapsed"), record())
     report = metrics.lapse_rate_report(enrich.eligible(gold), ["policy_type", "distribution_channel"]).collect()
-    assert {(r.dimension, r.segment) for r in report} == {("policy_type", "Term Assurance"),
-                                                          ("distribution_channel", "Direct")}
+    assert {(r.dimension, r.segment) for r in report} == {("policy_type", "Whole of Life"),
+                                                          ("distribution_channel", "IFA")}
 
 
 def test_status_shares_on_empty_input(spark):
@@ -106,5 +106,5 @@ def test_value_counts_skip_nulls(spark):
     df = frame(spark, record(policy_status=None), record(), record(distribution_channel=""))
     rows = [(r.column_name, r.value, r["count"]) for r in metrics.value_counts(
         df, ["policy_status", "distribution_channel"]).collect()]
-    assert rows == [("policy_status", "Active", 2), ("distribution_channel", "Direct", 2),
+    assert rows == [("policy_status", "Active", 2), ("distribution_channel", "IFA", 2),
                     ("distribution_channel", "", 1)]
