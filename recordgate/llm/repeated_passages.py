@@ -283,8 +283,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, with_text: bool
     windows = (bytes_of_runs.repartition("key").sortWithinPartitions("key")
                .mapInArrow(_sort_windows(length), "doc_id bigint, start bigint")
                .groupBy("doc_id").agg(F.collect_list("start").alias("windows")))
-    joined = (known.join(runs, "doc_id", "left").join(windows, "doc_id", "left")
-              .unionByName(docs.where("doc_id is null"), allowMissingColumns=True))
-    return joined.mapInArrow(
-        _cut(length, with_text),
-        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, text string")
+    cut, schema = _cut(length, with_text), ("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
+                                            "kept_sha256 string, text string")
+    none = F.lit(None).cast("array<bigint>")
+    unnumbered = docs.where("doc_id is null").withColumns({"runs": none, "windows": none})
+    # Cutting comes before the union, so that both joins share one shuffle of the texts.
+    return (known.join(runs, "doc_id", "left").join(windows, "doc_id", "left").mapInArrow(cut, schema)
+            .unionByName(unnumbered.mapInArrow(cut, schema)))
