@@ -8,6 +8,7 @@ correction). Values are compared in their own types, then written as text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -60,15 +61,26 @@ def audit_changes(df: DataFrame, corrections: Sequence[Correction], keep: Sequen
     )
 
 
+def run_prefix(run_id: str) -> str:
+    """First two groups of every identifier of a run, hashed from the run id."""
+    h = hashlib.sha256(run_id.encode()).hexdigest()
+    return f"{h[:8]}-{h[8:12]}-"
+
+
+def of_run(audit: DataFrame, run_id: str) -> DataFrame:
+    """The rows that a run logged. The filter reaches the Parquet scan and skips other runs' files."""
+    return audit.where(F.col("transformation_id").startswith(run_prefix(run_id)))
+
+
 def deterministic_id(run_id: str, key: Column, field: Column) -> Column:
     """UUID-shaped identifier hashed from run id, row key and field name.
 
-    Distinct triples give distinct identifiers (SHA-256, truncated to 128 bits), so a
+    The first 48 bits come from the run id alone, the other 80 from all three, so a
     rerun of the same run reproduces its identifiers and a new run gets new ones.
     """
     h = F.sha2(F.concat_ws("\u0001", F.lit(run_id), key.cast("string"), field), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return F.concat(F.lit(run_prefix(run_id)), F.concat_ws(
+        "-", F.substring(h, 1, 4), F.substring(h, 5, 4), F.substring(h, 9, 12)))
 
 
 def stamp(changes: DataFrame, run_time: datetime, run_id: str | None = None,

@@ -13,6 +13,7 @@ often is combined map-side instead of being sorted in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,14 +38,20 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def start_state(extract: DataFrame, order_col: str = "record_key") -> DataFrame:
-    """Latest extract record per non-NULL policy_id: policy_id and the fifteen record columns."""
+def start_state(extract: DataFrame, order_col: str = "record_key",
+                columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Latest extract record per non-NULL policy_id: policy_id and ``columns``."""
     latest = (
         extract.where(F.col("policy_id").isNotNull())
         .groupBy("policy_id")
-        .agg(F.max(F.struct(order_col, *RECORD_COLUMNS)).alias("_row"))
+        .agg(F.max(F.struct(order_col, *columns)).alias("_row"))
     )
-    return latest.select("policy_id", *[F.col(f"_row.{c}").alias(c) for c in RECORD_COLUMNS])
+    return latest.select("policy_id", *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
+def live_policies(state: DataFrame) -> DataFrame:
+    """The policies of a state table that keeps deleted ones as rows."""
+    return state.where(~F.col("deleted")).drop("deleted")
 
 
 def latest_changes(changes: DataFrame, until: Column | None = None) -> DataFrame:
@@ -125,7 +132,7 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
     The previous event of each change is found with ``with_previous``, which spreads
     a very frequently changed policy over several tasks.
     """
-    start = start_state(extract).select(
+    start = start_state(extract, columns=["policy_status"]).select(
         "policy_id", F.lit(0).alias("_phase"), F.lit(None).cast("long").alias("change_seq"),
         F.lit("start").alias("change_type"), F.lit(None).cast("timestamp").alias("changed_at"),
         F.lit(None).cast("string").alias("policy_type"), "policy_status")
@@ -148,6 +155,27 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
              from_status.alias("from_status"), F.col("policy_status").alias("to_status"))
 
 
+def snapshot_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """What turns one full delivery of the policy table into a later one.
+
+    Both have one row per policy_id, with the record columns. Returns a row per policy that differs:
+    policy_id, change_type (insert, update or delete), ``changed_columns`` (on updates the
+    columns that differ, joined by commas, else NULL) and the later record (NULL on deletes).
+    NULL equals NULL, and text is compared exactly.
+    """
+    old = earlier.select("policy_id", F.struct(*RECORD_COLUMNS).alias("_old"))
+    new = later.select("policy_id", F.struct(*RECORD_COLUMNS).alias("_new"))
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    differing = F.concat_ws(",", *[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c))
+                                   for c in RECORD_COLUMNS])
+    kind = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), DELETE).otherwise("update")
+    return (
+        old.join(new, "policy_id", "full_outer").where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select("policy_id", kind.alias("change_type"), F.when(both, differing).alias("changed_columns"),
+                *[F.col(f"_new.{c}").alias(c) for c in RECORD_COLUMNS])
+    )
+
+
 def transition_counts(transitions: DataFrame) -> DataFrame:
     """Changes per (from_status, to_status) pair where the status actually changed."""
     return (

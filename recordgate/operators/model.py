@@ -18,9 +18,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordgate.plans import life_policy as lp
+
 CATEGORICAL_FEATURES = (
     "gender_standardised", "marital_status", "health_status", "smoking_status",
     "policy_type", "distribution_channel",
@@ -30,14 +32,22 @@ NUMERIC_FEATURES = (
     "monthly_premium_gbp", "policy_duration_years",
 )
 LABEL = "is_lapsed"
+#: Values told apart in columns that may hold free text; all others count as one.
+KNOWN_VALUES = {"gender_standardised": lp.GENDER_DOMAIN, "health_status": lp.VALID_HEALTH_STATUSES}
+
+
+def _category(column: str) -> Column:
+    """A category's label: never empty, and its own for NULL."""
+    label = F.concat(F.lit("="), F.col(column))
+    if column in KNOWN_VALUES:
+        label = F.when(F.col(column).isin(*KNOWN_VALUES[column]), label).when(F.col(column).isNotNull(), "other")
+    return F.coalesce(label, F.lit("NULL"))
 
 
 def _prepared(df: DataFrame) -> DataFrame:
     cols = {f"_num_{c}": F.col(c).cast("double") for c in NUMERIC_FEATURES}
     cols.update({f"_isnull_{c}": F.col(c).isNull().cast("double") for c in NUMERIC_FEATURES})
-    # Category labels must be non-empty: prefix values and give NULL its own label.
-    cols.update({f"_cat_{c}": F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("NULL"))
-                 for c in CATEGORICAL_FEATURES})
+    cols.update({f"_cat_{c}": _category(c) for c in CATEGORICAL_FEATURES})
     return df.withColumns(cols)
 
 

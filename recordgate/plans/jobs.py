@@ -143,7 +143,8 @@ def publish_gold(gold: DataFrame, target: Target, files: int | None = None) -> i
 def append_run_audit(gated: DataFrame, target: Target, run_time: datetime, run_id: str) -> DataFrame:
     """Append this run's corrections, skipping identifiers the table already holds."""
     run_rows = audit.gate_audit_log(gated, [lp.GENDER], run_time, run_id=run_id, key_col="record_key")
-    return sinks.append_new(run_rows, target, key="transformation_id")
+    same_run = F.col("transformation_id").startswith(audit.run_prefix(run_id))
+    return sinks.append_new(run_rows, target, key="transformation_id", among=same_run)
 
 
 def export_csv(folder: str, gold: DataFrame, status_summary: DataFrame, reason_summary: DataFrame,
@@ -180,7 +181,10 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.AS_OF_DATE,
                        run_time: datetime | None = None, run_id: str | None = None,
                        gold_files: int | None = None) -> RunReport:
-    """The full batch run; returns the report with the stored Gold."""
+    """The full batch run; returns the report with the stored Gold.
+
+    A retry under the same ``run_id`` appends nothing to the audit table and exports the same audit rows.
+    """
     spark = source.sparkSession
     run_time = run_time or datetime.now().astimezone()
     run_id = run_id or f"run-{run_time.isoformat()}"
@@ -191,8 +195,9 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
     gated, gold = grade_and_enrich(bronze, as_of)
 
     report.rows["gold"] = publish_gold(gold, targets.gold, gold_files)
-    report.run_audit = append_run_audit(gated, targets.audit, run_time, run_id)
-    report.rows["audit"] = int(report.run_audit.count())
+    report.rows["audit_appended"] = append_run_audit(gated, targets.audit, run_time, run_id).count()
+    report.run_audit = audit.of_run(targets.audit.read(spark), run_id)
+    report.rows["audit"] = report.run_audit.count()
 
     # Both summaries come from one scan: counts per (status, reason combination), a
     # table of at most a few hundred rows, kept in memory for the two small writes.
@@ -214,13 +219,12 @@ def run_policy_quality(source: DataFrame, targets: RunTargets, as_of: date = lp.
     return report
 
 
-def layer_counts(report: RunReport) -> dict[str, object]:
+def layer_counts(report: RunReport, source_rows: int) -> dict[str, int]:
     """Source, Bronze, status, Gold and audit counts of a run, and whether they agree."""
     statuses = report.status_counts
     pass_n = statuses.get(quality.PASS, 0)
     degraded_n = statuses.get(quality.DEGRADED, 0)
     blocked_n = statuses.get(quality.BLOCKED, 0)
-    source_rows = report.rows["bronze"]
     return {
         "source_rows": source_rows,
         "pass_count": pass_n,
@@ -231,9 +235,9 @@ def layer_counts(report: RunReport) -> dict[str, object]:
     }
 
 
-def reconcile_layers(report: RunReport, bronze_rows: int, corrected_records: int) -> DataFrame:
-    """One row comparing the layers of a run."""
-    c = layer_counts(report)
+def reconcile_layers(report: RunReport, source_rows: int, bronze_rows: int, corrected_records: int) -> DataFrame:
+    """One row comparing the layers of a run with its source."""
+    c = layer_counts(report, source_rows)
     consistent = (
         bronze_rows == c["source_rows"]
         and c["pass_count"] + c["degraded_count"] + c["blocked_count"] == c["source_rows"]
@@ -296,7 +300,7 @@ def prepare_source(upstream: DataFrame, seed: int, folder: str) -> PreparedSourc
     sinks.overwrite(records, snapshot)
     stored = conform_to_schema(snapshot.read(spark), CONFORMED_RECORD)
     csv_path = f"{folder}/policy_source_csv"
-    sinks.write_csv(stored.drop("row_key"), csv_path)
+    sinks.write_csv(stored.drop("row_key"), csv_path, null_text="")
     distributions = metrics.value_counts(stored, ["policy_status", "distribution_channel"])
     # The drawn columns take a handful of values, so the report is a few rows.
     for row in distributions.collect():
@@ -309,21 +313,21 @@ def merge_into_current(extract: DataFrame, changes: DataFrame, current: Target)
 
     The first run starts from the extract's latest record per policy; later runs start
     from the stored table and its ``last_change_seq``, so re-applying a feed leaves
-    the table unchanged. Redelivered changes collapse in the per-policy aggregation
-    before anything is applied. The merged rows are checkpointed before the
-    overwrite, because the plan reads the table it replaces.
+    the table unchanged. Deleted policies stay in storage as rows marked ``deleted``, so
+    parts of a feed can be applied in any order; the returned table leaves them out.
+    Redelivered changes collapse in the per-policy aggregation before anything is
+    applied. When a stored table is replaced, the merged rows are checkpointed first,
+    because the plan reads that table.
     """
     from recordgate.operators import changes as ch
     from recordgate.session import ensure_checkpoint_dir
-    from recordgate.sources.schemas import RECORD_COLUMNS
     spark = extract.sparkSession
+    latest = ch.latest_changes(changes)
     if current.exists(spark):
-        state = current.read(spark).select("policy_id", *RECORD_COLUMNS, "last_change_seq")
-        merged = ch.apply_changes(state, ch.latest_changes(changes), state_seq="last_change_seq")
+        ensure_checkpoint_dir(spark)
+        merged = ch.apply_changes(current.read(spark), latest, state_seq="last_change_seq", keep_deleted=True).checkpoint()
     else:
-        merged = ch.apply_changes(ch.start_state(extract), ch.latest_changes(changes))
-    ensure_checkpoint_dir(spark)
-    rows = sinks.overwrite(merged.checkpoint(eager=True), current)
-    log.info("current table: %d policies", rows)
-    return current.read(spark)
-
+        merged = ch.apply_changes(ch.start_state(extract), latest, keep_deleted=True)
+    rows = sinks.overwrite(merged, current)
+    log.info("current table: %d policies, deleted ones included", rows)
+    return ch.live_policies(current.read(spark))

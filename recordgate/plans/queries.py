@@ -9,6 +9,7 @@ arguments.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -306,12 +307,12 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the batch layers and compares their row counts."""
     targets = jobs.RunTargets.under(_run_dir(spark, "layer_reconcile"), export=False)
-    report = jobs.run_policy_quality(extract(spark, tables_dir), targets, AS_OF, RUN_TIME, RUN_ID)
+    source = extract(spark, tables_dir)
+    report = jobs.run_policy_quality(source, targets, AS_OF, RUN_TIME, RUN_ID)
     bronze = targets.bronze.read(spark)
-    bronze_rows = bronze.count()
     hits = quality.rule_hit_counts(bronze, lp.POLICY_RULES).where(
         F.col("reason") == lp.REASON_GENDER_STANDARDISED).first()["hits"]
-    return jobs.reconcile_layers(report, bronze_rows, int(hits))
+    return jobs.reconcile_layers(report, source.count(), bronze.count(), int(hits))
 
 
 def audit_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,6 +474,13 @@ def policy_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_into_current(extract(spark, tables_dir), policy_changes(spark, tables_dir), target)
 
 
+def snapshot_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed between two full deliveries of the policy table: the extract's latest records
+    and the current table after the change feed. For sources that send no change feed."""
+    source = extract(spark, tables_dir)
+    return changes.snapshot_changes(changes.start_state(source), changes.merge_feed(source, policy_changes(spark, tables_dir)))
+
+
 def current_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality status counts of the current book: the extract with the change feed applied,
     each surviving policy graded once (the live book's quality, not the raw feed's)."""
@@ -524,7 +532,9 @@ def _stream_current(spark: SparkSession, tables_dir: str, with_rates: bool) -> s
 
 def policy_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current graded policy table kept by the stream, after the whole feed."""
-    return streams.read_current(spark, _stream_current(spark, tables_dir, with_rates=False))
+    folder = _stream_current(spark, tables_dir, with_rates=False)
+    streams.fold_changes(spark, folder)
+    return streams.read_current(spark, folder)
 
 
 def streaming_lapse_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -548,21 +558,23 @@ def streaming_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- lapse model ---------------------------------------------------------------------
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{work_root(spark)}/lapse_model"
+def _model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Each feed folder has a stored model of its own."""
+    feed = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/lapse_model/{feed}"
 
 
 def lapse_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the lapse model on eligible Gold, stores it, and scores the training rows."""
     training = model.training_rows(gold(spark, tables_dir), lp.LAPSE_ELIGIBLE_STATUSES)
     fitted = model.fit(training)
-    fitted.write().overwrite().save(_model_path(spark))
+    fitted.write().overwrite().save(_model_path(spark, tables_dir))
     return model.score(fitted, training)
 
 
 def lapse_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active Gold policies ranked by the stored model's lapse probability (fits one if none)."""
-    path = _model_path(spark)
+    path = _model_path(spark, tables_dir)
     if Target(path=path).exists(spark):
         fitted = PipelineModel.load(path)
     else:

@@ -14,11 +14,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Marker written for NULL in CSV, so that an empty string stays distinguishable.
 CSV_NULL = "\\N"
+# Texts that are that marker, after any backslashes, are written with one more backslash.
+_MARKER_TEXT = r"^\\+N\z"
+_ESCAPED_MARKER = r"^\\\\+N\z"
 
 
 @dataclass(frozen=True)
@@ -73,16 +77,18 @@ def append(df: DataFrame, target: Target) -> int:
     return stored_rows(target, spark) - before
 
 
-def append_new(df: DataFrame, target: Target, key: str) -> DataFrame:
+def append_new(df: DataFrame, target: Target, key: str, among: Column | None = None) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet; return exactly those rows.
 
     The new rows are found by a left anti join on the key and checkpointed before
     the append, so the returned frame stays the appended set after the table has
-    grown. Assumes a single writer per table.
+    grown. ``among`` narrows the stored rows that can hold one of the keys.
+    Assumes a single writer per table.
     """
     spark = df.sparkSession
     if target.exists(spark):
-        held = target.read(spark).select(key)
+        held = target.read(spark)
+        held = (held if among is None else held.where(among)).select(key)
         new_rows = df.join(held, on=key, how="left_anti")
     else:
         new_rows = df
@@ -110,11 +116,18 @@ def clustered_overwrite(df: DataFrame, target: Target, cluster_by: Sequence[str]
     return overwrite(laid_out, target)
 
 
-def _csv_writer(df: DataFrame):
+def _text_columns(schema: StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+
+
+def _csv_writer(df: DataFrame, null_text: str):
+    if null_text == CSV_NULL:
+        df = df.withColumns({c: F.when(F.col(c).rlike(_MARKER_TEXT), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c))
+                             for c in _text_columns(df.schema)})
     return (
         df.write.option("header", True)
         .option("escape", '"')
-        .option("nullValue", CSV_NULL)
+        .option("nullValue", null_text)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -122,16 +135,17 @@ def _csv_writer(df: DataFrame):
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, null_text: str = CSV_NULL) -> str:
     """Write headed CSV that reads back to the same values with ``read_csv_back``.
 
     Text keeps its spaces, quotes double, NULL is written as ``\\N`` and the empty
     string as ``""``. ``single_file`` is for small summaries only: it funnels the
-    rows through one task.
+    rows through one task. With an empty ``null_text`` NULL is an empty field, as source
+    systems write it; empty strings then read as NULL.
     """
     if single_file:
         df = df.coalesce(1)
-    _csv_writer(df).mode("overwrite").csv(path)
+    _csv_writer(df, null_text).mode("overwrite").csv(path)
     return path
 
 
@@ -149,7 +163,8 @@ def read_csv_back(spark: SparkSession, path: str, schema: StructType) -> DataFra
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
-    return df
+    return df.withColumns({c: F.when(F.col(c).rlike(_ESCAPED_MARKER), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c))
+                           for c in _text_columns(schema)})
 
 
 def write_row_counts(counts: dict[str, int]) -> str:

@@ -1,12 +1,10 @@
 """Streaming jobs over the change feed, each resumable from its checkpoint.
 
 - ``start_current_table``: keeps the current policy table up to date and graded.
-  Each micro-batch is reduced to its deciding change per policy and upserted into
-  the hash buckets of the table it touches, and nowhere else. A change replaces a
+  Each micro-batch stores its deciding change per policy. A change replaces a
   row only when its change_seq is higher, so late rows never overwrite later
-  changes, redeliveries change nothing, and a replayed batch (after a crash)
-  repeats the same replacement from its staged rows. Optionally the lapse rates per
-  product are kept up to date from each batch's change in counts.
+  changes, and redeliveries and repeated batches change nothing. Optionally the lapse
+  rates per product are kept up to date from each batch's change in counts.
 - ``start_status_counts``: grades each change and keeps status counts per day of
   change; redeliveries are dropped by change_seq and no row is too late. There is
   deliberately no watermark: a watermark would drop changes that arrive late, and
@@ -21,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,41 +27,9 @@ from recordgate.functions.columns import utc_date
 from recordgate.operators import changes as ch
 from recordgate.operators import enrich, metrics, quality
 from recordgate.plans import life_policy as lp
+from recordgate.plans.jobs import merge_into_current
 from recordgate.sources.schemas import RECORD_COLUMNS
-
-VERSION_PREFIX = "v="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of complete versions (those with a ``_SUCCESS`` marker) under ``folder``."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
-
-
-def version_path(folder: str, batch_id: int) -> str:
-    return f"{folder}/{VERSION_PREFIX}{batch_id:012d}"
-
-
-def read_latest(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in committed_versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(folder, versions[-1]))
-
+from recordgate.sources.sinks import Target
 
 def graded_current(current: DataFrame) -> DataFrame:
     """The current table with the gate's columns appended."""
@@ -77,131 +43,94 @@ def current_lapse_rates(graded: DataFrame) -> DataFrame:
         "policy_type", "lapsed_count", "eligible_count", "lapse_rate")
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("policy_id"), F.lit(buckets)).cast("int").alias("_bucket")
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return Target(path=f"{folder}/_SUCCESS").exists(spark)
 
 
-def _contributions(graded: DataFrame) -> DataFrame:
-    """Lapsed and eligible counts per product of the live, usable, eligible rows."""
-    live = graded.where(~F.col("deleted"))
-    rows = enrich.eligible(enrich.filter_usable(live), lp.LAPSE_ELIGIBLE_STATUSES)
-    return rows.groupBy("policy_type").agg(
-        F.count_if(F.col("policy_status") == lp.LAPSED).alias("lapsed_count"),
-        F.count(F.lit(1)).alias("eligible_count"))
-
-
-def _add_counts(base: DataFrame, delta: DataFrame, sign: int) -> DataFrame:
-    joined = base.join(delta.withColumnsRenamed({"lapsed_count": "_dl", "eligible_count": "_de"}),
-                       base["policy_type"].eqNullSafe(delta["policy_type"]), "full_outer")
-    return joined.select(
-        F.coalesce(base["policy_type"], delta["policy_type"]).alias("policy_type"),
-        (F.coalesce(F.col("lapsed_count"), F.lit(0)) + sign * F.coalesce(F.col("_dl"), F.lit(0)))
-        .alias("lapsed_count"),
-        (F.coalesce(F.col("eligible_count"), F.lit(0)) + sign * F.coalesce(F.col("_de"), F.lit(0)))
-        .alias("eligible_count"),
-    )
+def _state(spark: SparkSession, folder: str, policies: DataFrame | None = None) -> DataFrame:
+    """The current table with its logged changes applied, for all policies or those given.
 
+    Deleted policies are rows marked ``deleted``.
+    """
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if policies is None else rows.join(policies, "policy_id", "left_semi")
 
-def _with_rate(counts: DataFrame) -> DataFrame:
-    return counts.where(F.col("eligible_count") > 0).select(
-        "policy_type", F.col("lapsed_count").cast("long"), F.col("eligible_count").cast("long"),
-        (F.col("lapsed_count") / F.col("eligible_count")).alias("lapse_rate"))
-
-
-def _has_marker(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
-    fs, root = _fs(spark, path)
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, marker))
-
+    state = chosen(spark.read.parquet(f"{folder}/current"))
+    if not Target(path=f"{folder}/changes").exists(spark):
+        return state
+    logged = chosen(spark.read.parquet(f"{folder}/changes"))
+    return ch.apply_changes(state, ch.latest_changes(logged), state_seq="last_change_seq", keep_deleted=True)
 
-def _write_marker(spark: SparkSession, path: str, marker: str) -> None:
-    fs, root = _fs(spark, path)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, marker), True).close()
 
+def _lapse_counts(state: DataFrame, sign: int = 1) -> DataFrame:
+    """Signed lapsed and eligible counts per product."""
+    rates = current_lapse_rates(graded_current(ch.live_policies(state)))
+    return rates.select("policy_type", (sign * F.col("lapsed_count")).alias("lapsed_count"),
+                        (sign * F.col("eligible_count")).alias("eligible_count"))
 
-def initialise_current(start: DataFrame, folder: str, buckets: int, with_rates: bool) -> None:
-    """Write the starting table (graded, bucketed by policy_id) and starting rates once.
 
-    Each part is skipped when already complete, so a restart after a stop during
-    initialisation finishes it instead of starting over or skipping it.
-    """
-    spark = start.sparkSession
-    table = f"{folder}/current"
-    if not _has_marker(spark, table):
-        rows = graded_current(start.select("policy_id", *RECORD_COLUMNS,
-                                           F.lit(None).cast("long").alias("last_change_seq"),
-                                           F.lit(False).alias("deleted")))
-        (rows.select("*", _bucket(buckets)).repartition("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket").parquet(table))
-    if with_rates and not committed_versions(spark, f"{folder}/lapse_rates"):
-        # Batches write rates only after initialisation, so the table is still the start here.
-        stored = spark.read.parquet(table)
-        _with_rate(_contributions(stored)).coalesce(1).write.mode("overwrite").parquet(
-            version_path(f"{folder}/lapse_rates", 0))
-
-
-def _upsert_batch(folder: str, buckets: int, with_rates: bool) -> Callable[[DataFrame, int], None]:
-    table = f"{folder}/current"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+def _log_batch(folder: str, with_rates: bool) -> Callable[[DataFrame, int], None]:
+    def log(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = version_path(f"{folder}/staging", batch_id)
-        if not _has_marker(spark, staged, "_STAGED"):
-            latest = ch.latest_changes(batch).select("*", _bucket(buckets))
-            touched = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
-            old = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-            state = old.select("policy_id", *RECORD_COLUMNS, "last_change_seq", "deleted")
-            merged = ch.apply_changes(state, latest, state_seq="last_change_seq", keep_deleted=True)
-            graded = graded_current(merged).select("*", _bucket(buckets))
-            graded.write.mode("overwrite").parquet(f"{staged}/rows")
-            if with_rates:
-                new_rows = spark.read.parquet(f"{staged}/rows")
-                delta = _add_counts(_contributions(new_rows), _contributions(old), -1)
-                delta.coalesce(1).write.mode("overwrite").parquet(f"{staged}/rates_delta")
-            _write_marker(spark, staged, "_STAGED")
-        (spark.read.parquet(f"{staged}/rows").repartition("_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table))
+        target = f"{folder}/changes/batch={batch_id}"
+        if _complete(spark, target):
+            return
+        latest = ch.latest_changes(batch)
         if with_rates:
-            previous = read_latest(spark, f"{folder}/lapse_rates", before=batch_id + 1)
-            base = previous.select("policy_type", "lapsed_count", "eligible_count")
-            updated = _add_counts(base, spark.read.parquet(f"{staged}/rates_delta"), 1)
-            _with_rate(updated).coalesce(1).write.mode("overwrite").parquet(
-                version_path(f"{folder}/lapse_rates", batch_id + 1))
-    return upsert
+            # Before the changes are logged: a repeated batch then finds the same state.
+            before = _state(spark, folder, latest.select("policy_id"))
+            after = ch.apply_changes(before, latest, state_seq="last_change_seq", keep_deleted=True)
+            (_lapse_counts(after).unionByName(_lapse_counts(before, -1)).coalesce(1)
+             .write.mode("overwrite").parquet(f"{folder}/lapse_counts/batch={batch_id}"))
+        latest.write.mode("overwrite").parquet(target)
+    return log
 
 
 def start_current_table(start: DataFrame, change_stream: DataFrame, folder: str,
-                        available_now: bool = True, with_rates: bool = False,
-                        buckets: int | None = None) -> StreamingQuery:
-    """Keep ``<folder>/current`` (and ``<folder>/lapse_rates``) up to date from the stream.
-
-    The table is partitioned into ``buckets`` by a hash of policy_id and initialised
-    once from ``start``. Each micro-batch reads and rewrites only the buckets its
-    changes touch: the merged rows are first staged under the batch id, then replace
-    those bucket partitions, so a replayed batch repeats the same replacement.
-    Deleted policies stay as tombstone rows until a later change revives them.
-    Lapse rates are kept by adding each batch's change in per-product counts.
-    ``buckets`` defaults to the session's shuffle partitions; each bucket is written
-    as one file per batch. Keep the same count for the life of the table.
+                        available_now: bool = True, with_rates: bool = False) -> StreamingQuery:
+    """Keep the current policy table in ``folder`` (and its lapse rates) up to date from the stream.
+
+    The table is written once from ``start``. Each micro-batch then stores its deciding change per
+    policy, so a batch costs what its changes cost; ``read_current`` applies them, and
+    ``fold_changes`` merges them into the table now and then. Lapse rates are kept by
+    each batch's change in counts per product, which reads the touched policies only.
     """
-    buckets = buckets or int(start.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    initialise_current(start, folder, buckets, with_rates)
+    spark = start.sparkSession
+    if not _complete(spark, f"{folder}/current"):
+        (start.select("policy_id", *RECORD_COLUMNS, F.lit(None).cast("long").alias("last_change_seq"),
+                      F.lit(False).alias("deleted")).write.mode("overwrite").parquet(f"{folder}/current"))
+    if with_rates and not _complete(spark, f"{folder}/lapse_counts/batch=-1"):
+        (_lapse_counts(spark.read.parquet(f"{folder}/current")).coalesce(1)
+         .write.mode("overwrite").parquet(f"{folder}/lapse_counts/batch=-1"))
     writer = (
         change_stream.writeStream
-        .foreachBatch(_upsert_batch(folder, buckets, with_rates))
+        .foreachBatch(_log_batch(folder, with_rates))
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def fold_changes(spark: SparkSession, folder: str) -> None:
+    """Merge the logged changes into the stored table, as the batch merge does.
+
+    Run it while the stream is stopped. Logged changes stay; applying them again changes nothing.
+    """
+    if Target(path=f"{folder}/changes").exists(spark):
+        current = Target(path=f"{folder}/current")
+        merge_into_current(current.read(spark), spark.read.parquet(f"{folder}/changes"), current)
+
+
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The live rows of the current table, graded."""
-    rows = spark.read.parquet(f"{folder}/current").where(~F.col("deleted"))
-    return rows.drop("_bucket", "deleted")
+    """The current policies, graded."""
+    return graded_current(ch.live_policies(_state(spark, folder)))
 
 
-def read_rates(spark: SparkSession, folder: str) -> DataFrame | None:
-    return read_latest(spark, f"{folder}/lapse_rates")
+def read_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Lapse rate per product of the current policies, from the stored counts."""
+    counts = spark.read.parquet(f"{folder}/lapse_counts").groupBy("policy_type").agg(
+        F.sum("lapsed_count").alias("lapsed_count"), F.sum("eligible_count").alias("eligible_count"))
+    return counts.where("eligible_count > 0").withColumn("lapse_rate", F.col("lapsed_count") / F.col("eligible_count"))
 
 
 def start_status_counts(change_stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:

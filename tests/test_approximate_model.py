@@ -77,5 +77,14 @@ def test_lapse_model_is_calibrated_and_repeatable(spark):
     diff = scored.join(again.withColumnRenamed("lapse_probability", "p2"), ["record_key", "is_lapsed"]).where(
         F.abs(F.col("lapse_probability") - F.col("p2")) > 1e-9)
     assert diff.count() == 0
-    ranked = q.lapse_model_score(spark, tables("sf0.01"))
-    assert ranked.count() == q.gold(spark, tables("sf0.01")).where("policy_status = 'Active'").count()
+    ranked = q.lapse_model_score(spark, tables("sf0.01")).collect()
+    assert len(ranked) == q.gold(spark, tables("sf0.01")).where("policy_status = 'Active'").count()
+    assert ranked == sorted(ranked, key=lambda r: (-r.lapse_probability, r.record_key))
+    q.lapse_model_train(spark, tables("odd"))
+    assert q.lapse_model_score(spark, tables("sf0.01")).collect() == ranked
+
+
+def test_health_notes_are_one_category(spark):
+    gold = q.gold(spark, tables("sf0.01"))
+    labels = gold.select(model._category("health_status")).distinct().collect()
+    assert {r[0] for r in labels} == {"=Excellent", "=Good", "=Fair", "other", "NULL"}

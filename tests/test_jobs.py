@@ -46,7 +46,8 @@ def test_csv_round_trip_keeps_spaces_empties_nulls_and_doubles(spark, scratch, o
 
 def test_csv_text_edge_values(spark, scratch):
     # Made-up values for the test: quotes, separators, newlines, padding, the NULL marker's neighbours.
-    df = spark.createDataFrame([("a", ""), ("b", None), ("c", ' "q",\nz '), ("d", "Ｆ"), ("e", "N")],
+    df = spark.createDataFrame([("a", ""), ("b", None), ("c", ' "q",\nz '), ("d", "Ｆ"), ("e", "N"),
+                                ("f", "\\N"), ("g", "\\\\N"), ("h", "a\\N"), ("i", "\\")],
                                "k string, v string")
     sinks.write_csv(df, f"{scratch}/t")
     assert same_rows(sinks.read_csv_back(spark, f"{scratch}/t", df.schema), df)
@@ -91,7 +92,10 @@ def test_run_replaces_bronze_and_gold_and_appends_audit_once(spark, scratch, odd
     again = jobs.run_policy_quality(odd_extract, targets, lp.AS_OF_DATE, RUN_TIME, "run-1")
     assert targets.bronze.read(spark).count() == odd_extract.count()
     assert targets.gold.read(spark).count() == gold_rows
-    assert again.run_audit.count() == 0
+    assert again.rows["audit_appended"] == 0
+    assert again.rows["audit"] == audit_rows
+    exported = sinks.read_csv_back(spark, f"{targets.export_dir}/audit", AUDIT_LOG)
+    assert same_rows(exported, first.run_audit)
     assert targets.audit.read(spark).count() == audit_rows
     jobs.run_policy_quality(odd_extract, targets, lp.AS_OF_DATE, RUN_TIME, "run-2")
     assert targets.audit.read(spark).count() == 2 * audit_rows
@@ -131,6 +135,39 @@ def test_merge_into_current_is_idempotent_and_incremental(spark, scratch):
     assert same_rows(stepwise, full)
     again = jobs.merge_into_current(extract, feed, current)
     assert same_rows(again, full)
+    other = Target(path=f"{scratch}/later_half_first")
+    jobs.merge_into_current(extract, feed.where(F.col("change_seq") > cut), other)
+    assert same_rows(jobs.merge_into_current(extract, feed.where(F.col("change_seq") <= cut), other), full)
+
+
+def test_snapshot_changes_turn_the_earlier_table_into_the_later(spark):
+    from recordgate.operators import changes as ch
+    extract = read_table(spark, tables("odd"), "policy_extract")
+    earlier = ch.start_state(extract)
+    later = ch.merge_feed(extract, read_table(spark, tables("odd"), "policy_changes")).drop("last_change_seq")
+    found = ch.snapshot_changes(earlier, later)
+    assert {r[0] for r in found.select("change_type").distinct().collect()} == {"insert", "update", "delete"}
+    assert found.where("(change_type = 'update') <> (changed_columns IS NOT NULL)").count() == 0
+    rebuilt = earlier.join(found, "policy_id", "left_anti").unionByName(
+        found.where("change_type <> 'delete'").drop("change_type", "changed_columns"))
+    assert same_rows(rebuilt, later)
+    assert ch.snapshot_changes(later, later).count() == 0
+
+
+def test_layers_with_a_lost_row_do_not_reconcile(spark, scratch, odd_extract):
+    report = jobs.run_policy_quality(odd_extract, jobs.RunTargets.under(scratch, export=False), lp.AS_OF_DATE, RUN_TIME, "r")
+    rows, corrected = odd_extract.count(), report.rows["audit"]
+    assert jobs.reconcile_layers(report, rows, rows, corrected).first().consistent
+    assert not jobs.reconcile_layers(report, rows, rows - 1, corrected).first().consistent
+
+
+def test_prepared_source_feeds_the_batch_run_from_its_csv(spark, scratch):
+    upstream = read_table(spark, tables("odd"), "upstream_extract")
+    prepared = jobs.prepare_source(upstream, 42, scratch)
+    csv = jobs.read_source_csv(spark, prepared.csv_path)
+    expected = quality.apply_gate(prepared.records, lp.POLICY_RULES).groupBy("dq_status").count().collect()
+    report = jobs.run_policy_quality(csv, jobs.RunTargets.under(f"{scratch}/run", export=False), lp.AS_OF_DATE, RUN_TIME, "c")
+    assert report.status_counts == {r.dq_status: r["count"] for r in expected}
 
 
 def test_csv_source_with_bad_cells_is_kept_in_bronze_and_blocked(spark, scratch):

@@ -53,12 +53,15 @@ def test_current_table_one_file_per_batch_matches_batch_merge(spark, feed_dir, s
     start = ch.start_state(read_table(spark, feed_dir, "policy_extract"))
     stream = stream_table(spark, feed_dir, "policy_changes", max_files_per_trigger=1)
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
-    # The starting rates plus one version per micro-batch (one delivery file each).
-    assert len(streams.committed_versions(spark, f"{scratch}/lapse_rates")) == 5
+    logged = spark.read.parquet(f"{scratch}/changes")
+    assert logged.select("batch").distinct().count() == 4  # one delivery file each
+    assert logged.count() <= read_all_changes(spark, feed_dir).count()
     expected = batch_current(spark, feed_dir)
     assert same_rows(streams.read_current(spark, scratch), expected)
     rates = streams.current_lapse_rates(expected)
     assert same_rows(streams.read_rates(spark, scratch), rates)
+    streams.fold_changes(spark, scratch)
+    assert same_rows(streams.read_current(spark, scratch), expected)
 
 
 def test_current_table_resumes_after_stop(spark, feed_dir, scratch, tmp_path):
@@ -70,12 +73,13 @@ def test_current_table_resumes_after_stop(spark, feed_dir, scratch, tmp_path):
     start = ch.start_state(read_table(spark, partial, "policy_extract"))
     stream = stream_table(spark, partial, "policy_changes", max_files_per_trigger=1)
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
-    first = streams.committed_versions(spark, f"{scratch}/lapse_rates")
+    assert spark.read.parquet(f"{scratch}/changes").select("batch").distinct().count() == 2
+    streams.fold_changes(spark, scratch)
     for name in ("policy_changes-002.parquet", "policy_changes-003.parquet"):
         shutil.copy(os.path.join(feed_dir, name), partial)
     stream = stream_table(spark, partial, "policy_changes", max_files_per_trigger=1)
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
-    assert len(streams.committed_versions(spark, f"{scratch}/lapse_rates")) == len(first) + 2
+    assert spark.read.parquet(f"{scratch}/changes").select("batch").distinct().count() == 4
     expected = batch_current(spark, feed_dir)
     assert same_rows(streams.read_current(spark, scratch), expected)
     assert same_rows(streams.read_rates(spark, scratch), streams.current_lapse_rates(expected))
@@ -88,8 +92,9 @@ def test_replayed_batch_gives_the_same_table(spark, feed_dir, scratch):
     streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
     before = streams.read_current(spark, scratch).collect()
     rates_before = streams.read_rates(spark, scratch).collect()
-    upsert = streams._upsert_batch(scratch, int(spark.conf.get("spark.sql.shuffle.partitions")), True)
-    upsert(read_all_changes(spark, feed_dir).limit(0), 3)
+    replay = streams._log_batch(scratch, True)
+    replay(read_all_changes(spark, feed_dir).limit(0), 3)
+    replay(read_all_changes(spark, feed_dir), 4)  # every change delivered once more
     assert sorted(map(tuple, streams.read_current(spark, scratch).collect()), key=repr) == \
         sorted(map(tuple, before), key=repr)
     assert sorted(map(tuple, streams.read_rates(spark, scratch).collect()), key=repr) == \
