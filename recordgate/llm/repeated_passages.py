@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordgate.llm.hashing import RangeHasher, mix, text_bytes, text_slices
+from recordgate.llm.row_numbers import number_rows
 from recordgate.session import ensure_checkpoint_dir
 
 GRAM = 32
@@ -252,7 +253,7 @@ def _cut(length: int, with_text: bool):
                              rest.decode("utf-8", "ignore") if with_text else None))
             n_bytes, removed, spans, digest, left = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("given_id"), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(spans, pa.int64()), pa.array(digest, pa.string()), pa.array(left, pa.string())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
     return run
@@ -261,8 +262,9 @@ def _cut(length: int, with_text: bool):
 def remove_repeated_passages(docs: DataFrame, length: int = 100, with_text: bool = True) -> DataFrame:
     """Remove every byte that lies in a ``length``-byte string which also starts earlier.
 
-    ``docs`` needs ``doc_id`` (bigint, unique) and ``text``; other columns are ignored.
-    Earlier means in a document of smaller ``doc_id``, or before it in the same one. Texts are
+    ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
+    Earlier means in a document of smaller ``doc_id``, or before it in the same one. Rows that share
+    a ``doc_id`` are documents of their own, in no set order, so one copy of a repeated row stays. Texts are
     judged as UTF-8 bytes on the input, not on what is left. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of
     the bytes left and, unless ``with_text`` is false, those bytes as ``text``, without
@@ -275,7 +277,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, with_text: bool
         raise ValueError(f"length must be {2 * GRAM} bytes or more")
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    known = docs.where("doc_id is not null")
+    known = number_rows(docs.where("doc_id is not null")).select(
+        F.col("row").alias("doc_id"), F.col("doc_id").alias("given_id"), "text")
     runs = _per_document(known.mapInArrow(_runs(length), RUN_SCHEMA)).checkpoint()
     unclear = runs.where("exists(runs, r -> r % 4 <> 0)")
     bytes_of_runs = known.join(unclear, "doc_id").mapInArrow(
@@ -286,7 +289,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, with_text: bool
     cut, schema = _cut(length, with_text), ("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
                                             "kept_sha256 string, text string")
     none = F.lit(None).cast("array<bigint>")
-    unnumbered = docs.where("doc_id is null").withColumns({"runs": none, "windows": none})
+    unnumbered = docs.where("doc_id is null").withColumns({"given_id": F.col("doc_id"), "runs": none, "windows": none})
     # Cutting comes before the union, so that both joins share one shuffle of the texts.
     return (known.join(runs, "doc_id", "left").join(windows, "doc_id", "left").mapInArrow(cut, schema)
             .unionByName(unnumbered.mapInArrow(cut, schema)))
