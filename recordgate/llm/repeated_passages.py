@@ -35,6 +35,9 @@ GRAM = 32
 #: Open runs with one first digit from which they are dealt by whole windows.
 COMMON = 2000
 SEGMENT = 1 << 20
+#: Bits that hold a run's number of windows where runs are packed; longer runs are split.
+LENGTH_BITS = 22
+LONGEST = (1 << LENGTH_BITS) - 1
 _PLACE = np.uint64((1 << 21) - 1)
 
 RUN_SCHEMA = "settled boolean, digit bigint, content bigint, doc_id bigint, start bigint, n bigint"
@@ -88,6 +91,9 @@ def _settle(digit: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.n
     first[1:] = (d[1:] != d[:-1]) | (s[1:] != s[:-1] + m[:-1])
     total = np.add.reduceat(m, np.flatnonzero(first)) if len(late) else m
     d, s = d[first], s[first]
+    parts = -(-total // LONGEST)
+    before = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST
+    d, s, total = np.repeat(d, parts), np.repeat(s, parts) + before, np.minimum(np.repeat(total, parts) - before, LONGEST)
     alone = mix(mix(d.astype(np.uint64)) + s.astype(np.uint64))  # spreads settled rows evenly over tasks
     return pa.RecordBatch.from_arrays([
         pa.array(np.concatenate([np.zeros(len(order) - len(late), bool), np.ones(len(d), bool)])),
@@ -216,7 +222,7 @@ def _sort_windows(length: int):
 def _unpack(runs: list[int] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of windows and state (0 repeated, 1 open, 2 open and common) of packed runs."""
     packed = np.array(runs or [], np.int64)
-    return packed >> 24, (packed >> 2) & ((1 << 22) - 1), packed & 3
+    return packed >> (LENGTH_BITS + 2), (packed >> 2) & LONGEST, packed & 3
 
 
 def _per_document(rows: DataFrame) -> DataFrame:
@@ -227,7 +233,7 @@ def _per_document(rows: DataFrame) -> DataFrame:
     return (rows.withColumn("again", F.col("settled") | F.coalesce(same, F.lit(False)))
             .withColumn("open", mixed).withColumn("size", F.count("*").over(group)).where("again or open")
             .groupBy("doc_id").agg(F.collect_list(F.expr(
-                f"shiftleft(start, 24) + shiftleft(n, 2) + if(again, 0L, if(size > {COMMON}, 2L, 1L))")).alias("runs")))
+                f"shiftleft(start, {LENGTH_BITS + 2}) + shiftleft(n, 2) + if(again, 0L, if(size > {COMMON}, 2L, 1L))")).alias("runs")))
 
 
 def _cut(length: int, with_text: bool):
