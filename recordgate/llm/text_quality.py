@@ -23,10 +23,11 @@ MOST_REPEATED_PERCENT = 30
 
 #: Statistics that form a document's vector, each with the least standard deviation it is given.
 #: Logarithms and roots bring skewed counts near a bell shape.
+#: Symbols have a small one: where a group's texts hold none, two in a hundred characters are too many.
 FEATURES: dict[str, tuple[str, float]] = {
     "length": ("ln(n_words)", 1.0),
     "word_length": ("word_chars / n_words", 0.5),
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
+    "symbols": ("sqrt(n_symbols / word_chars)", 0.02),
     "repeats": ("sqrt(n_repeat_words / n_words)", 0.1),
     "lines": ("sqrt(n_dup_lines / n_lines)", 0.1),
 }
