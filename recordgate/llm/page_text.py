@@ -26,8 +26,10 @@ HIDDEN = 16
 DECAY = 0.001
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+#: Elements whose content is no text of the page. Without an end tag they are read like any other.
+_UNREAD = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("noscript", "template", "svg", "select", "object")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                     "sub sup time tt u var wbr".split())
@@ -57,12 +59,18 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             text.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(page):
+    unclosed: set[str] = set()
+    while m := _MARKUP.search(page, position):
         add(page[position : m.start()])
         position = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag == "svg" and m[4].endswith("/"):
             continue
+        if tag in _UNREAD and not m[2] and tag not in unclosed:
+            if end := _UNREAD[tag].search(page, position):
+                position = end.end()
+                continue
+            unclosed.add(tag)
         if tag == "a":
             links = max(0, links + (-1 if m[2] else 1))
         if tag == "br":
