@@ -9,12 +9,15 @@ from recordgate.llm.language import LanguageModel
 from recordgate.llm.near_copies import near_copies
 from recordgate.llm.packing import pack_documents
 from recordgate.llm.page_text import extract_main_text
+from recordgate.llm.phrases import mine_phrases
 from recordgate.llm.repeated_passages import remove_repeated_passages
 from recordgate.llm.similar_paragraphs import remove_similar_paragraphs
 from recordgate.llm.similar_vectors import link_similar_vectors
+from recordgate.llm.source_audit import audit_sources
 from recordgate.llm.text_quality import quality_verdicts
 from recordgate.llm.token_automaton import token_round_trip, vocabulary_path
 from recordgate.llm.token_counts import count_tokens
+from recordgate.llm.toxicity import ToxicityModel
 from recordgate.sources.readers import table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -80,3 +83,23 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     return token_round_trip(_table(spark, tables_dir, "documents"), vocabulary_path(WORD_VOCABULARY)).drop("ids")
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that set each apart."""
+    return audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of each document to be toxic, with the toxic spans, learned from four fifths of the labels.
+
+    The fifth with crc32(doc_id) mod 5 = 0 is held out, so that accuracy can be measured on it.
+    """
+    docs, held_out = _table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = ToxicityModel.fit(docs, _table(spark, tables_dir, "labels").where(~held_out)).score(docs)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases whose words belong together, per language."""
+    return mine_phrases(_table(spark, tables_dir, "documents"))
