@@ -1,14 +1,14 @@
 """Phrases whose words occur together far more often than chance would have it.
 
-Words are counted first. Then every task keeps the word windows it meets in a trie of word
-numbers: a container per first word holds its windows in a hash table, and one that grows large bursts
-into a container per second word. When the trie is full, its largest subtrees are written out whole, as
-sorted runs of phrases and counts, and the runs are merged in partitions by the phrases' first
-three words.
-
-A phrase can only be frequent if its words are, so windows end before a rare word. Which words are
-frequent is told by a bitmap of fixed size. It never rules out a frequent word; when it fills up, with
-a very large vocabulary, more rare words pass and the runs grow longer, but results stay exact.
+Words are counted first, then pairs, then longer phrases. Every task keeps the word windows it meets
+in a trie of word numbers: a container per first word holds its windows in a hash table, and one that
+grows large bursts into a container per second word. When the trie is full, its largest subtrees are
+written out whole, as sorted runs of phrases and counts, and the runs are merged in partitions by
+the phrases' first three words.
+
+A phrase can only be frequent if its words and pairs are, so windows end before a rare one. Which are
+frequent is told by bitmaps of fixed size. They never rule out a frequent one; when they fill up, with
+a very large vocabulary, more rare ones pass and the runs grow longer, but results stay exact.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordgate.llm.hashing import text_bytes, text_slices
@@ -34,12 +34,15 @@ UNKNOWN = "und"
 #: Different words that one task counts before it hands its counts on.
 TASK_WORDS = 500_000
 #: Windows that one task keeps in its trie, and those of one container before it bursts.
-TASK_WINDOWS = 500_000
+TASK_WINDOWS = 1_000_000
 CONTAINER_WINDOWS = 4096
-#: Bits of the map of frequent words: 16 MB.
+#: Bits of the maps of frequent words and pairs: 16 MB each.
 BITMAP_BITS = 1 << 27
 _BUCKET_BITS = 32_768
+#: The hash of a pair is the sum of its words' hashes times these.
+_PAIR_FACTORS = 1_000_003, 741_455_831
 _CHUNK_WORDS = 200_000
+_RUN_ROWS = 20_000
 
 #: A-Z become small letters, a tab a space, and what ends a piece of text a full stop.
 _PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -69,19 +72,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class WordNumbers(dict):
-    """Numbers of one language's words; rare words and ends of pieces are 0."""
+    """Numbers of one language's words; rare words and ends of pieces are 0.
 
-    def __init__(self, lang: str, frequent: bytes, names: list[tuple[str, bytes]]):
+    ``names`` and ``hashes`` are shared by all languages of a task.
+    """
+
+    def __init__(self, lang: str, frequent: bytes, names: list[tuple[str, bytes]], hashes: list[int]):
         super().__init__({b".": 0})
-        self._lang, self._frequent, self._names = lang, frequent, names
+        self._lang, self._frequent, self._names, self._hashes = lang, frequent, names, hashes
         self._seed = zlib.crc32(lang.encode() + b" ")
 
     def __missing__(self, word: bytes) -> int:
-        bit = zlib.crc32(word, self._seed) % BITMAP_BITS
+        found = zlib.crc32(word, self._seed)
+        bit = found % BITMAP_BITS
         if not self._frequent[bit >> 3] >> (bit & 7) & 1:
             return 0
         self[word] = number = len(self._names)
         self._names.append((self._lang, word))
+        self._hashes.append(found)
         return number
 
 
@@ -106,12 +114,12 @@ class PhraseTrie:
         return sum(map(len, box.values())) if type(box) is dict else len(box)
 
     def settle(self, room: int) -> Iterator[tuple[int, dict[tuple[int, ...], int]]]:
-        """Burst large containers; beyond ``room`` windows, take out the largest subtrees until half is free.
+        """Burst large containers of windows with words to come; beyond ``room`` windows, take out the largest subtrees until half is free.
 
         Each subtree taken out is its first word and the windows of one container.
         """
         for word, box in self._roots.items():
-            if type(box) is not dict and len(box) > CONTAINER_WINDOWS:
+            if type(box) is not dict and len(box) > CONTAINER_WINDOWS and len(next(iter(box))) > 1:
                 parts: dict[int, dict] = {}
                 for window, count in box.items():
                     parts.setdefault(window[0], defaultdict(int))[window] = count
@@ -128,63 +136,102 @@ class PhraseTrie:
             yield from ((word, part) for part in (box.values() if type(box) is dict else [box]))
 
 
-def _windows(numbers: np.ndarray) -> Iterator[tuple[list[int], Iterator[tuple[int, ...]]]]:
-    """Where two numbered words or more follow each other: the first, and the next four up to a 0."""
-    padded = np.append(numbers, np.zeros(LONGEST - 1, numbers.dtype))
+def _joined(numbers: np.ndarray, hashes: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
+    """Whether each word and the next one may form a frequent pair."""
+    first, second = numbers[:-1], numbers[1:]
+    joined = (first > 0) & (second > 0)
+    if pairs is not None:
+        at = np.flatnonzero(joined)
+        bit = (hashes[first[at]] * _PAIR_FACTORS[0] + hashes[second[at]] * _PAIR_FACTORS[1]) % BITMAP_BITS
+        joined[at] = pairs[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+    return joined
+
+
+def _windows(numbers: np.ndarray, joined: np.ndarray, shortest: int, longest: int) -> Iterator[tuple[list[int], Iterator]]:
+    """Windows of ``shortest`` joined words or more: the first word, and the next ones, 0 where they end."""
+    padded = np.append(numbers, np.zeros(longest, numbers.dtype))
+    joined = np.append(joined, np.zeros(longest + 1, bool))
     for start in range(0, len(numbers), _CHUNK_WORDS):
         end = min(start + _CHUNK_WORDS, len(numbers))
-        at = [padded[start + k : end + k] for k in range(LONGEST)]
-        for k in range(2, LONGEST):
-            at[k] = np.where(at[k - 1] > 0, at[k], 0)
-        found = (at[0] > 0) & (at[1] > 0)
-        yield at[0][found].tolist(), zip(*(a[found].tolist() for a in at[1:]))
-
-
-def _run(first: int, windows: dict[tuple[int, ...], int], names: list[tuple[str, bytes]]) -> pa.RecordBatch:
-    """A subtree as a sorted run: every phrase that its windows begin with, and how often."""
-    totals: defaultdict[tuple[int, ...], int] = defaultdict(int)
-    for window, count in windows.items():
-        for end in range(1, LONGEST):
-            if not window[end - 1]:
-                break
-            totals[window[:end]] += count
-    lang, word = names[first]
-    return _rows(lang, {b" ".join([word, *(names[n][1] for n in phrase)]): totals[phrase] for phrase in sorted(totals)})
+        goes_on, rest = np.ones(end - start, bool), []
+        for k in range(1, longest):
+            goes_on = goes_on & joined[start + k - 1 : end + k - 1]
+            rest.append(np.where(goes_on, padded[start + k : end + k], 0))
+        found = rest[shortest - 2] > 0
+        yield padded[start:end][found].tolist(), zip(*(r[found].tolist() for r in rest))
+
+
+def _runs(subtrees: Iterable[tuple[int, dict]], names: list[tuple[str, bytes]], shortest: int) -> Iterator[pa.RecordBatch]:
+    """Subtrees as sorted runs: every phrase that their windows begin with, and how often."""
+    langs, phrases, counts = [], [], []
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                                           pa.array(counts, pa.int64())], names=["lang", "phrase", "count"])
+
+    for first, windows in subtrees:
+        totals: defaultdict[tuple[int, ...], int] = defaultdict(int)
+        for window, count in windows.items():
+            for end in range(shortest - 1, len(window) + 1):
+                if not window[end - 1]:
+                    break
+                totals[window[:end]] += count
+        lang, word = names[first]
+        for phrase in sorted(totals):
+            phrases.append(b" ".join([word, *[names[n][1] for n in phrase]]))
+            counts.append(totals[phrase])
+        langs += [lang] * len(totals)
+        if len(langs) > _RUN_ROWS:
+            yield batch()
+            langs, phrases, counts = [], [], []
+    if langs:
+        yield batch()
+
+
+def _phrase_counts(docs: DataFrame, words: bytes, pairs: bytes | None, shortest: int, longest: int) -> DataFrame:
+    """Occurrences of all phrases of ``shortest`` to ``longest`` words that may be frequent."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, pair_bits = shared.value
+        pair_bits = None if pair_bits is None else np.frombuffer(pair_bits, np.uint8)
+        trie, names, hashes, langs = PhraseTrie(), [("", b"")], [0], {}
 
-def _phrase_counts(docs: DataFrame, frequent: bytes) -> DataFrame:
-    """Occurrences of all phrases of two to five words that may be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        def spill(room: int) -> Iterator[pa.RecordBatch]:
+            return _runs(trie.settle(room), names, shortest)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, names, langs = PhraseTrie(), [("", b"")], {}
         for batch in text_slices(batches):
             found = []
             for lang, text in zip(batch.column("lang").to_pylist(), text_bytes(batch.column("text"))):
                 if lang not in langs:
-                    langs[lang] = WordNumbers(lang, shared.value, names)
+                    langs[lang] = WordNumbers(lang, frequent, names, hashes)
                 number = langs[lang].__getitem__
                 for part in segments(text.translate(_PIECES), b" ."):
-                    words = part.replace(b".", b" . ").split()
-                    found.append(np.fromiter(map(number, words), np.int32, len(words)))
+                    split = part.replace(b".", b" . ").split()
+                    found.append(np.fromiter(map(number, split), np.int32, len(split)))
                 found.append(np.zeros(1, np.int32))
-            for first, rest in _windows(np.concatenate(found)):
+            numbers = np.concatenate(found)
+            joined = _joined(numbers, np.array(hashes, np.int64), pair_bits)
+            for first, rest in _windows(numbers, joined, shortest, longest):
                 trie.add(first, rest)
-                yield from (_run(word, windows, names) for word, windows in trie.settle(TASK_WINDOWS))
+                yield from spill(TASK_WINDOWS)
             if len(names) > TASK_WORDS:
-                yield from (_run(word, windows, names) for word, windows in trie.settle(0))
-                trie, names, langs = PhraseTrie(), [("", b"")], {}
-        yield from (_run(word, windows, names) for word, windows in trie.settle(0))
+                yield from spill(0)
+                trie, names, hashes, langs = PhraseTrie(), [("", b"")], [0], {}
+        yield from spill(0)
 
     prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 3))
     return (docs.mapInArrow(run, _ROWS).withColumn("prefix", prefix).repartition("prefix")
             .groupBy("prefix", "lang", "phrase").agg(F.sum("count").alias("a")).drop("prefix"))
 
 
-def _bitmap(words: DataFrame) -> bytes:
-    """One bit per frequent word, at the hash of its language and itself."""
-    bit = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % BITMAP_BITS
-    parts = words.select(bit.alias("bit")).groupBy(F.expr(f"bit div {_BUCKET_BITS}").alias("bucket")).agg(
+def _hash(word: Column) -> Column:
+    return F.crc32(F.concat_ws(" ", "lang", word).cast("binary"))
+
+
+def _bitmap(rows: DataFrame, hashed: Column) -> bytes:
+    """One bit per row, at its hash."""
+    parts = rows.select((hashed % BITMAP_BITS).alias("bit")).groupBy(F.expr(f"bit div {_BUCKET_BITS}").alias("bucket")).agg(
         F.bitmap_construct_agg(F.col("bit") % _BUCKET_BITS).alias("bits"))
     out, size = bytearray(BITMAP_BITS // 8), _BUCKET_BITS // 8
     for bucket, bits in parts.collect():
@@ -228,7 +275,11 @@ def mine_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, per_language:
     words = words.where(F.col("phrase").isNull() | (F.col("a") >= least_count)).checkpoint()
     totals = words.where("phrase is null").select("lang", F.col("a").alias("n"))
     words = words.where("phrase is not null")
-    phrases = _phrase_counts(texts, _bitmap(words)).where(F.col("a") >= least_count).checkpoint()
+    of_words = _bitmap(words, _hash(F.col("phrase")))
+    pairs = _phrase_counts(texts, of_words, None, 2, 2).where(F.col("a") >= least_count).checkpoint()
+    sides = [_hash(F.substring_index("phrase", " ", end)) * factor for end, factor in zip((1, -1), _PAIR_FACTORS)]
+    longer = _phrase_counts(texts, of_words, _bitmap(pairs, sides[0] + sides[1]), 3, LONGEST).where(F.col("a") >= least_count)
+    phrases = pairs.unionByName(longer).checkpoint()
     # A phrase occurs at least as often as a longer one around it, and only inside it if the counts are equal.
     inner = F.array(F.regexp_replace("phrase", "^[^ ]+ ", ""), F.regexp_replace("phrase", " [^ ]+$", ""))
     within = phrases.select("lang", F.explode(inner).alias("phrase"), "a")
