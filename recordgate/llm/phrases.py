@@ -4,7 +4,7 @@ Words are counted first, then pairs, then longer phrases. Every task keeps the w
 in a trie of word numbers: a container per first word holds its windows in a hash table, and one that
 grows large bursts into a container per second word. When the trie is full, its largest subtrees are
 written out whole, as sorted runs of phrases and counts, and the runs are merged in partitions by
-the phrases' first three words.
+the phrases' first two words.
 
 A phrase can only be frequent if its words and pairs are, so windows end before a rare one. Which are
 frequent is told by bitmaps of fixed size. They never rule out a frequent one; when they fill up, with
@@ -42,7 +42,9 @@ _BUCKET_BITS = 32_768
 #: The hash of a pair is the sum of its words' hashes times these.
 _PAIR_FACTORS = 1_000_003, 741_455_831
 _CHUNK_WORDS = 200_000
-_RUN_ROWS = 20_000
+_RUN_PHRASES = 500_000
+#: Parts that runs are merged in, at least.
+_PARTS = 2048
 
 #: A-Z become small letters, a tab a space, and what ends a piece of text a full stop.
 _PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -161,13 +163,22 @@ def _windows(numbers: np.ndarray, joined: np.ndarray, shortest: int, longest: in
         yield padded[start:end][found].tolist(), zip(*(r[found].tolist() for r in rest))
 
 
-def _runs(subtrees: Iterable[tuple[int, dict]], names: list[tuple[str, bytes]], shortest: int) -> Iterator[pa.RecordBatch]:
-    """Subtrees as sorted runs: every phrase that their windows begin with, and how often."""
-    langs, phrases, counts = [], [], []
+def _runs(subtrees: Iterable[tuple[int, dict]], names: list[tuple[str, bytes]], hashes: list[int], shortest: int,
+          parts: int) -> Iterator[pa.RecordBatch]:
+    """Subtrees as sorted runs, one per language and part: every phrase that their windows begin with, and how often.
+
+    The first two words tell a phrase's part. Those of a very common first word are spread over sixteen parts.
+    """
+    runs: defaultdict[tuple[str, int], list[tuple[bytes, int]]] = defaultdict(list)
+    held = 0
 
     def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                           pa.array(counts, pa.int64())], names=["lang", "phrase", "count"])
+        found = [(*key, *zip(*sorted(run))) for key, run in runs.items()]
+        langs, part, phrases, counts = zip(*found)
+        runs.clear()
+        return pa.RecordBatch.from_arrays([
+            pa.array(langs), pa.array(part, pa.int32()), pa.array([b"\n".join(p).decode("utf-8", "replace") for p in phrases]),
+            pa.array(counts, pa.list_(pa.int64()))], names=["lang", "part", "phrases", "counts"])
 
     for first, windows in subtrees:
         totals: defaultdict[tuple[int, ...], int] = defaultdict(int)
@@ -176,21 +187,23 @@ def _runs(subtrees: Iterable[tuple[int, dict]], names: list[tuple[str, bytes]],
                 if not window[end - 1]:
                     break
                 totals[window[:end]] += count
-        lang, word = names[first]
-        for phrase in sorted(totals):
-            phrases.append(b" ".join([word, *[names[n][1] for n in phrase]]))
-            counts.append(totals[phrase])
-        langs += [lang] * len(totals)
-        if len(langs) > _RUN_ROWS:
+        (lang, word), spread = names[first], hashes[first]
+        for phrase, count in totals.items():
+            text = b" ".join([word, *[names[n][1] for n in phrase]])
+            runs[lang, (spread + hashes[phrase[0]] % 16 * 97) % parts].append((text, count))
+        held += len(totals)
+        if held > _RUN_PHRASES:
             yield batch()
-            langs, phrases, counts = [], [], []
-    if langs:
+            held = 0
+    if runs:
         yield batch()
 
 
 def _phrase_counts(docs: DataFrame, words: bytes, pairs: bytes | None, shortest: int, longest: int) -> DataFrame:
     """Occurrences of all phrases of ``shortest`` to ``longest`` words that may be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((words, pairs))
+    parts = max(_PARTS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, pair_bits = shared.value
@@ -198,7 +211,7 @@ def _phrase_counts(docs: DataFrame, words: bytes, pairs: bytes | None, shortest:
         trie, names, hashes, langs = PhraseTrie(), [("", b"")], [0], {}
 
         def spill(room: int) -> Iterator[pa.RecordBatch]:
-            return _runs(trie.settle(room), names, shortest)
+            return _runs(trie.settle(room), names, hashes, shortest, parts)
 
         for batch in text_slices(batches):
             found = []
@@ -220,9 +233,9 @@ def _phrase_counts(docs: DataFrame, words: bytes, pairs: bytes | None, shortest:
                 trie, names, hashes, langs = PhraseTrie(), [("", b"")], [0], {}
         yield from spill(0)
 
-    prefix = F.xxhash64("lang", F.substring_index("phrase", " ", 3))
-    return (docs.mapInArrow(run, _ROWS).withColumn("prefix", prefix).repartition("prefix")
-            .groupBy("prefix", "lang", "phrase").agg(F.sum("count").alias("a")).drop("prefix"))
+    runs = docs.mapInArrow(run, "lang string, part int, phrases string, counts array<bigint>").repartition("part")
+    found = F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("count")))
+    return runs.select("part", "lang", found).groupBy("part", "lang", "phrase").agg(F.sum("count").alias("a")).drop("part")
 
 
 def _hash(word: Column) -> Column:
