@@ -120,14 +120,15 @@ def merge_feed(extract: DataFrame, changes: DataFrame, until: datetime | None =
 CHUNK_WIDTH = 1_000_000
 
 
-def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int = CHUNK_WIDTH,
+                       keep: Sequence[str] = ()) -> DataFrame:
     """Per non-delete change: the policy's status just before it and its own status.
 
     The policy starts from its latest extract record's status, or no state. Changes
     apply in change_seq order; after a delete there is no state (from_status NULL).
     Redeliveries count once: copies are collapsed before ordering (and a copy that
     still followed its first delivery would be dropped, as it repeats the same values).
-    Returns policy_id, change_seq, changed_at, policy_type, from_status, to_status.
+    Returns policy_id, change_seq, changed_at, policy_type, from_status, to_status, and the change's ``keep`` columns.
 
     The previous event of each change is found with ``with_previous``, which spreads
     a very frequently changed policy over several tasks.
@@ -135,12 +136,13 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
     start = start_state(extract, columns=["policy_status"]).select(
         "policy_id", F.lit(0).alias("_phase"), F.lit(None).cast("long").alias("change_seq"),
         F.lit("start").alias("change_type"), F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("string").alias("policy_type"), "policy_status")
+        F.lit(None).cast("string").alias("policy_type"), "policy_status",
+        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in keep])
     # Copies of a change are identical in these columns: collapsing them first (partial
     # aggregation, map-side) keeps a change delivered very many times out of one task.
     feed = changes.where(F.col("policy_id").isNotNull()).select(
         "policy_id", F.lit(1).alias("_phase"), "change_seq", "change_type", "changed_at",
-        "policy_type", "policy_status").distinct()
+        "policy_type", "policy_status", *keep).distinct()
     chunk = F.when(F.col("_phase") == 0, F.lit(-1)).otherwise(
         F.floor(F.col("change_seq") / F.lit(chunk_width))).cast("long")
     events = with_previous(start.unionByName(feed), "policy_id", ["_phase", "change_seq"],
@@ -152,7 +154,7 @@ def status_transitions(extract: DataFrame, changes: DataFrame, chunk_width: int
     return events.where(
         (F.col("_phase") == 1) & (F.col("change_type") != DELETE) & ~repeat
     ).select("policy_id", "change_seq", "changed_at", "policy_type",
-             from_status.alias("from_status"), F.col("policy_status").alias("to_status"))
+             from_status.alias("from_status"), F.col("policy_status").alias("to_status"), *keep)
 
 
 def snapshot_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -185,11 +187,16 @@ def transition_counts(transitions: DataFrame) -> DataFrame:
     )
 
 
+def lapse_events(transitions: DataFrame, lapsed: str = "Lapsed") -> DataFrame:
+    """Transitions into ``lapsed`` from any other status (or none)."""
+    return transitions.where((F.col("to_status") == lapsed)
+                             & (F.col("from_status").isNull() | (F.col("from_status") != lapsed)))
+
+
 def lapse_events_by_month(transitions: DataFrame, month: Column, lapsed: str = "Lapsed") -> DataFrame:
-    """Transitions into ``lapsed`` from any other status (or none), per month and product."""
+    """Lapses per month and product."""
     return (
-        transitions.where((F.col("to_status") == lapsed)
-                          & (F.col("from_status").isNull() | (F.col("from_status") != lapsed)))
+        lapse_events(transitions, lapsed)
         .groupBy(month.alias("month"), "policy_type")
         .agg(F.count(F.lit(1)).alias("lapses"))
     )

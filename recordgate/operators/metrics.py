@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordgate.operators.enrich import eligible
-from recordgate.operators.quality import BLOCKED, DEGRADED, PASS, REASON_SEPARATOR
+from recordgate.operators.quality import BLOCKED, DEGRADED, PASS, REASON_SEPARATOR, RuleSet, apply_gate
 
 LAPSED = "Lapsed"
 
@@ -236,3 +236,25 @@ def histogram(df: DataFrame, value_col: str, bins: int = 30) -> DataFrame:
         )
         .orderBy("bin")
     )
+
+
+def compare_rules(records: DataFrame, current: RuleSet, proposed: RuleSet, group: str,
+                  lapsed: str, eligible_statuses: Sequence[str]) -> DataFrame:
+    """Per group: records whose status changes under the proposed rules, and blocked records and lapse rates under both.
+
+    Both sets are applied in one pass. A rate is NULL without eligible records that aren't blocked.
+    """
+    both = apply_gate(apply_gate(records, current, "_reason", "_current"), proposed, "_reason", "_proposed")
+
+    def blocked(status: str) -> Column:
+        return F.count_if(F.col(status) == BLOCKED)
+
+    def rate(status: str) -> Column:
+        usable = F.col(status) != BLOCKED
+        return F.try_divide(F.count_if(usable & (F.col("policy_status") == lapsed)),
+                            F.count_if(usable & F.col("policy_status").isin(*eligible_statuses)))
+
+    return both.groupBy(group).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("_current") != F.col("_proposed")).alias("regraded"),
+        blocked("_current").alias("current_blocked"), blocked("_proposed").alias("proposed_blocked"),
+        rate("_current").alias("current_lapse_rate"), rate("_proposed").alias("proposed_lapse_rate"))

@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordgate.plans import life_policy as lp
@@ -92,3 +92,27 @@ def score(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ("recor
     """``keep`` columns and ``lapse_probability`` for each row."""
     scored = model.transform(_prepared(rows))
     return scored.select(*keep, vector_to_array("_probability")[1].alias("lapse_probability"))
+
+
+# Steps per unit of log-odds in which probabilities are compared: at most some hundred thousand in all.
+_LOG_ODDS_STEPS = 10_000
+
+
+def monitor(scored: DataFrame, group: str, label: str = LABEL) -> DataFrame:
+    """How the model does per group: policies, lapses, mean probability and AUC.
+
+    Lapsed and other policies are counted per small step of log-odds, and the steps' counts added up in
+    order, so no task sorts the policies. Policies in one step count as equal, which moves
+    the AUC by less than half the share of such pairs. It is NULL for a group with one kind of policy only.
+    """
+    p = F.least(F.greatest(F.col("lapse_probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    steps = scored.groupBy(group, F.floor(F.log(p / (1 - p)) * _LOG_ODDS_STEPS).alias("_step")).agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col(label)).alias("_lapsed"), F.sum("lapse_probability").alias("_sum"))
+    below = Window.partitionBy(group).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    others = F.col("_all") - F.col("_lapsed")
+    won = F.col("_lapsed").cast("double") * (F.coalesce(F.sum(others).over(below), F.lit(0)) + others / 2)
+    lapsed, policies = F.sum("_lapsed"), F.sum("_all")
+    return steps.withColumn("_won", won).groupBy(group).agg(
+        policies.alias("policies"), lapsed.alias("lapsed_count"), (lapsed / policies).alias("lapse_rate"),
+        (F.sum("_sum") / policies).alias("mean_probability"),
+        F.try_divide(F.sum("_won"), lapsed.cast("double") * (policies - lapsed)).alias("auc"))

@@ -572,14 +572,19 @@ def lapse_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(fitted, training)
 
 
-def lapse_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active Gold policies ranked by the stored model's lapse probability (fits one if none)."""
+def stored_lapse_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The stored model for this feed folder; one is fitted and stored if there is none."""
     path = _model_path(spark, tables_dir)
     if Target(path=path).exists(spark):
-        fitted = PipelineModel.load(path)
-    else:
-        fitted = model.fit(model.training_rows(gold(spark, tables_dir), lp.LAPSE_ELIGIBLE_STATUSES))
-        fitted.write().overwrite().save(path)
+        return PipelineModel.load(path)
+    fitted = model.fit(model.training_rows(gold(spark, tables_dir), lp.LAPSE_ELIGIBLE_STATUSES))
+    fitted.write().overwrite().save(path)
+    return fitted
+
+
+def lapse_model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active Gold policies ranked by the stored model's lapse probability (fits one if none)."""
+    fitted = stored_lapse_model(spark, tables_dir)
     active = gold(spark, tables_dir).where(F.col("policy_status") == lp.ACTIVE)
     scored = model.score(fitted, active, keep=("record_key", "policy_id", "policy_type"))
     return scored.orderBy(F.desc("lapse_probability"), "record_key")
