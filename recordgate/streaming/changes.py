@@ -47,18 +47,30 @@ def _complete(spark: SparkSession, folder: str) -> bool:
     return Target(path=f"{folder}/_SUCCESS").exists(spark)
 
 
-def _state(spark: SparkSession, folder: str, policies: DataFrame | None = None) -> DataFrame:
+def _logged(spark: SparkSession, table: str, before: int | None = None) -> list[str]:
+    """Folders of the batches stored whole, optionally those before a batch only.
+
+    A batch that was stopped while it was written isn't among them, whatever it has left behind.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [status.getPath().getParent() for status in found]
+    return [f.toString() for f in folders if before is None or int(f.getName().split("=")[1]) < before]
+
+
+def _state(spark: SparkSession, folder: str, policies: DataFrame | None = None, before: int | None = None) -> DataFrame:
     """The current table with its logged changes applied, for all policies or those given.
 
-    Deleted policies are rows marked ``deleted``.
+    Deleted policies are rows marked ``deleted``. ``before`` leaves out that batch and later ones.
     """
     def chosen(rows: DataFrame) -> DataFrame:
         return rows if policies is None else rows.join(policies, "policy_id", "left_semi")
 
     state = chosen(spark.read.parquet(f"{folder}/current"))
-    if not Target(path=f"{folder}/changes").exists(spark):
+    batches = _logged(spark, f"{folder}/changes", before)
+    if not batches:
         return state
-    logged = chosen(spark.read.parquet(f"{folder}/changes"))
+    logged = chosen(spark.read.parquet(*batches))
     return ch.apply_changes(state, ch.latest_changes(logged), state_seq="last_change_seq", keep_deleted=True)
 
 
@@ -77,8 +89,8 @@ def _log_batch(folder: str, with_rates: bool) -> Callable[[DataFrame, int], None
             return
         latest = ch.latest_changes(batch)
         if with_rates:
-            # Before the changes are logged: a repeated batch then finds the same state.
-            before = _state(spark, folder, latest.select("policy_id"))
+            # Without this batch: one that is repeated after a stop then finds the same state.
+            before = _state(spark, folder, latest.select("policy_id"), before=batch_id)
             after = ch.apply_changes(before, latest, state_seq="last_change_seq", keep_deleted=True)
             (_lapse_counts(after).unionByName(_lapse_counts(before, -1)).coalesce(1)
              .write.mode("overwrite").parquet(f"{folder}/lapse_counts/batch={batch_id}"))
@@ -116,9 +128,10 @@ def fold_changes(spark: SparkSession, folder: str) -> None:
 
     Run it while the stream is stopped. Logged changes stay; applying them again changes nothing.
     """
-    if Target(path=f"{folder}/changes").exists(spark):
+    batches = _logged(spark, f"{folder}/changes")
+    if batches:
         current = Target(path=f"{folder}/current")
-        merge_into_current(current.read(spark), spark.read.parquet(f"{folder}/changes"), current)
+        merge_into_current(current.read(spark), spark.read.parquet(*batches), current)
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +141,7 @@ def read_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Lapse rate per product of the current policies, from the stored counts."""
-    counts = spark.read.parquet(f"{folder}/lapse_counts").groupBy("policy_type").agg(
+    counts = spark.read.parquet(*_logged(spark, f"{folder}/lapse_counts")).groupBy("policy_type").agg(
         F.sum("lapsed_count").alias("lapsed_count"), F.sum("eligible_count").alias("eligible_count"))
     return counts.where("eligible_count > 0").withColumn("lapse_rate", F.col("lapsed_count") / F.col("eligible_count"))
 

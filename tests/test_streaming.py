@@ -101,6 +101,23 @@ def test_replayed_batch_gives_the_same_table(spark, feed_dir, scratch):
         sorted(map(tuple, rates_before), key=repr)
 
 
+@pytest.mark.parametrize("moved", [0, 1])
+def test_restart_after_a_stop_while_a_batch_was_written(spark, feed_dir, scratch, moved):
+    """The first batch left a folder without data, or some of its files, but wasn't finished."""
+    start = ch.start_state(read_table(spark, feed_dir, "policy_extract"))
+    for table in ("changes", "lapse_counts"):
+        os.makedirs(f"{scratch}/{table}/batch=0/_temporary/0")
+    if moved:
+        part = ch.latest_changes(read_all_changes(spark, feed_dir)).coalesce(1)
+        part.write.mode("overwrite").parquet(f"{scratch}/changes/batch=0")
+        os.remove(f"{scratch}/changes/batch=0/_SUCCESS")
+    stream = stream_table(spark, feed_dir, "policy_changes", max_files_per_trigger=1)
+    streams.start_current_table(start, stream, scratch, with_rates=True).awaitTermination()
+    expected = batch_current(spark, feed_dir)
+    assert same_rows(streams.read_current(spark, scratch), expected)
+    assert same_rows(streams.read_rates(spark, scratch), streams.current_lapse_rates(expected))
+
+
 def test_status_counts_and_audit_resume_without_repeats(spark, feed_dir, tmp_path):
     partial = str(tmp_path / "partial")
     os.makedirs(partial)
