@@ -51,6 +51,7 @@ class TokenCounter:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._table = SpanTable(self._encoded)
 
     def _encoded(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +69,21 @@ class TokenCounter:
         owner = np.repeat(np.arange(len(texts)), [len(s[0]) for s in spans])
         return np.bincount(owner, weights=counts, minlength=len(texts)).astype(np.int64).tolist()
 
+    def _uncut(self, text: str, at: int) -> int:
+        """The place ``at``, or the end of the special string that lies across it.
+
+        The splitter treats white space before a special string otherwise than before a part of one.
+        """
+        while True:
+            ends = [found + len(s) for s in self._special
+                    if 0 <= (found := text.find(s, max(at - len(s) + 1, 0), at + len(s) - 1)) < at]
+            if not ends:
+                return at
+            at = max(ends)
+
     def _boundaries(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Places in the text where a pre-split word begins, the tokens before each, and all tokens."""
+        start, end = self._uncut(text, start), self._uncut(text, end)
         found = self._tokenizer.encode(text[start:end], add_special_tokens=False)
         words = np.array([-1 - i if w is None else w for i, w in enumerate(found.word_ids)], np.int64)
         first = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(words) else np.zeros(0, np.int64)
