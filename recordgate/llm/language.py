@@ -18,6 +18,7 @@ from recordgate.llm.hashing import text_bytes, text_slices
 
 DIMENSIONS = 2048
 CENTROIDS = 4
+MOST_LANGUAGES = 1000
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
 #: Cosine below which a text is too far from every language. Short texts lie further away than
@@ -76,12 +77,13 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
         """Fit on about ``per_language`` texts of each non-NULL ``lang``, picked by a hash of the text.
 
-        That number bounds what reaches the driver. Rows without text or language are left out.
+        That number and ``MOST_LANGUAGES``, the languages learned at most, bound what reaches the driver. Texts don't
+        move before they are drawn. Rows without text or language are left out.
         """
         known = docs.select("lang", "text").where("lang is not null and text is not null")
-        totals = known.groupBy("lang").count().withColumnRenamed("lang", "of")
+        totals = known.groupBy("lang").count().withColumnRenamed("lang", "of").orderBy(F.desc("count"), "of").limit(MOST_LANGUAGES)
         drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < per_language * 1_000_000
-        sample = known.join(totals, known.lang == totals.of).where(drawn).select("lang", "text")
+        sample = known.join(F.broadcast(totals), known.lang == totals.of).where(drawn).select("lang", "text")
         rows = sample.mapInArrow(_counts, "lang string, counts binary").toPandas()
         if not len(rows):
             return cls([], np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32))
