@@ -16,7 +16,9 @@ from recordgate.plans import life_policy as lp
 from recordgate.plans import queries as q
 from recordgate.session import new_run_dir
 from recordgate.sources import sinks
+from recordgate.sources.readers import stream_table
 from recordgate.sources.sinks import Target
+from recordgate.streaming import bursts
 
 STUDY_PERIOD = (datetime(2024, 7, 1, tzinfo=timezone.utc), datetime(2025, 1, 1, tzinfo=timezone.utc))
 DELIVERED_NUMBERS = ("age", "number_of_dependents", "annual_income_gbp", "sum_assured_gbp", "monthly_premium_gbp", "months_in_arrears")
@@ -95,3 +97,10 @@ def rule_change_rehearsal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the proposed rules would do to grades and lapse rates, per product."""
     return metrics.compare_rules(q.extract(spark, tables_dir), lp.POLICY_RULES, PROPOSED_RULES, "policy_type",
                                  lp.LAPSED, lp.LAPSE_ELIGIBLE_STATUSES)
+
+
+def change_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policies changed three times or more with less than a day between changes, after the whole feed has streamed in."""
+    folder = new_run_dir(spark, "change_bursts")
+    bursts.start_burst_log(stream_table(spark, tables_dir, "policy_changes"), folder).awaitTermination()
+    return bursts.read_bursts(spark, folder)

@@ -100,3 +100,15 @@ SELECT policy_type, count(*)::BIGINT AS records, count(*) FILTER (WHERE dq_statu
   avg((policy_status = 'Lapsed')::INT) FILTER (WHERE proposed <> 'BLOCKED' AND policy_status IN ('Active', 'Lapsed')) AS proposed_lapse_rate
 FROM both_sets GROUP BY policy_type
 """
+
+CHANGE_BURSTS = """
+WITH c AS (
+  SELECT DISTINCT change_seq, policy_id, changed_at FROM policy_changes
+  WHERE policy_id IS NOT NULL AND ingested_at <= changed_at + INTERVAL 48 HOURS
+), s AS (
+  SELECT *, coalesce(changed_at - lag(changed_at) OVER w >= INTERVAL 24 HOURS, true)::INT AS begins
+  FROM c WINDOW w AS (PARTITION BY policy_id ORDER BY changed_at, change_seq)
+), r AS (SELECT *, sum(begins) OVER (PARTITION BY policy_id ORDER BY changed_at, change_seq) AS run FROM s)
+SELECT policy_id, min(changed_at) AS started_at, max(changed_at) AS ended_at, count(*)::BIGINT AS changes
+FROM r GROUP BY policy_id, run HAVING count(*) >= 3
+"""

@@ -23,6 +23,7 @@ CASES = [
     (q.correction_context, sql.CORRECTIONS_IN_CONTEXT),
     (q.replacement_policies, sql.LAPSES_REPLACED),
     (q.rule_change_rehearsal, sql.RULES_COMPARED),
+    (q.change_bursts, sql.CHANGE_BURSTS),
 ]
 
 

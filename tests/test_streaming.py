@@ -14,6 +14,7 @@ from recordgate.operators import changes as ch
 from recordgate.operators import quality
 from recordgate.plans import life_policy as lp
 from recordgate.sources.readers import read_table, stream_table
+from recordgate.streaming import bursts
 from recordgate.streaming import changes as streams
 from tests.conftest import tables
 
@@ -141,3 +142,25 @@ def test_status_counts_and_audit_resume_without_repeats(spark, feed_dir, tmp_pat
     corrected = quality.standardise(distinct, [lp.GENDER]).where(lp.GENDER.corrected())
     assert logged.count() == corrected.count()
     assert logged.select("change_seq").distinct().count() == logged.count()
+
+
+def test_bursts_and_late_changes_do_not_depend_on_batches_or_stops(spark, feed_dir, tmp_path):
+    partial, out, whole = (str(tmp_path / name) for name in ("partial", "out", "whole"))
+    os.makedirs(partial)
+    os.makedirs(f"{out}/timely/batch=0/_temporary")  # left by a stop while the first batch was written
+    for name in sorted(f for f in os.listdir(feed_dir) if f.startswith("policy_changes")):
+        shutil.copy(os.path.join(feed_dir, name), partial)
+    assert bursts.read_bursts(spark, out).isEmpty()
+    stream = stream_table(spark, partial, "policy_changes", max_files_per_trigger=1)
+    bursts.start_burst_log(stream, out).awaitTermination()
+    shutil.copy(os.path.join(feed_dir, "policy_changes-001.parquet"), os.path.join(partial, "policy_changes-again.parquet"))
+    bursts.start_burst_log(stream_table(spark, partial, "policy_changes"), out).awaitTermination()
+    bursts.start_burst_log(stream_table(spark, feed_dir, "policy_changes"), whole).awaitTermination()
+    found = bursts.read_bursts(spark, out, slice_rows=50)
+    assert not found.isEmpty() and same_rows(found, bursts.read_bursts(spark, whole))
+    late = bursts.read_late(spark, out)
+    assert same_rows(late, bursts.read_late(spark, whole))
+    kept = bursts._read(spark, f"{out}/timely")
+    changes = read_all_changes(spark, feed_dir).where("policy_id is not null").select("change_seq").distinct()
+    assert same_rows(changes, late.select("change_seq").union(kept.select("change_seq")).distinct())
+    assert late.join(kept, "change_seq").isEmpty()
