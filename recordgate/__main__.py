@@ -14,16 +14,18 @@ import inspect
 import logging
 import sys
 
-from recordgate.plans import queries
+from recordgate.plans import book_queries, queries
 
 
 def _query_functions() -> dict:
     names = {}
-    for name, fn in inspect.getmembers(queries, inspect.isfunction):
-        if fn.__module__ != queries.__name__ or name.startswith("_"):
-            continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
-            names[name] = fn
+    for module in (queries, book_queries):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            signature = inspect.signature(fn)
+            if list(signature.parameters) == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
+                names[name] = fn
     names["enrich"] = names.pop("enrich_gold")
     return names
 

@@ -20,7 +20,8 @@ def test_list_names_the_queries():
     out = run("list")
     assert out.returncode == 0
     names = out.stdout.split()
-    assert {"dq_gate", "enrich", "lapse_rate_by_segment", "policy_change_stream"} <= set(names)
+    assert {"dq_gate", "enrich", "lapse_rate_by_segment", "policy_change_stream", "policy_history"} <= set(names)
+    assert "stored_lapse_model" not in names
 
 
 def test_query_writes_its_result(tmp_path):
