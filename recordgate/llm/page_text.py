@@ -22,6 +22,8 @@ from recordgate.llm.hashing import text_slices, word_hashes
 PATH_SIZE, WORD_SIZE, MEASURES = 512, 32, 6
 INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 16
+#: Blocks that are read at once, if they aren't those of one page.
+BATCH_BLOCKS = 16_384
 #: Share of each weight that a training step takes away, so that chance words don't count.
 DECAY = 0.001
 
@@ -169,9 +171,14 @@ class BlockLabeller:
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """Article probability of every block of every page; pages of like length run together."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
-        order = [k for k in np.argsort([len(p) for p in pages]) if len(pages[k])]
-        for s in range(0, len(order), 64):
-            some = order[s : s + 64]
+        batches: list[list[int]] = [[]]
+        for k in np.argsort([len(p) for p in pages], kind="stable").tolist():
+            # Every page of a batch takes as much room as its longest, which is this one.
+            if len(batches[-1]) == 64 or (len(batches[-1]) + 1) * len(pages[k]) > BATCH_BLOCKS:
+                batches.append([])
+            if len(pages[k]):
+                batches[-1].append(k)
+        for some in filter(None, batches):
             x, mask = self._batch([pages[k] for k in some])
             found = _sigmoid(self._states(x, mask)[2] @ self.weights[4] + x @ self.weights[5])
             for column, k in enumerate(some):
