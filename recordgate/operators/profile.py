@@ -9,6 +9,7 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,29 +100,23 @@ def _rank_window(value: str, tie: str):
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: position, NULLs, empty strings (text columns only) and distinct non-NULL values.
 
-    One global aggregation; the distinct counts are planned together by Catalyst
-    (one expansion, partial aggregation per column and value).
+    Each column is grouped by itself, so a task holds the different values of one column only,
+    and a columnar source is read once in all.
     """
-    fields = df.schema.fields
-    aggs: list[Column] = []
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.count_if(c == F.lit("")).alias(f"_empty{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_distinct{i}"))
-    totals = df.agg(*aggs)
-    per_column = F.array(*[
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.col(f"_null{i}").alias("nulls"),
-            (F.col(f"_empty{i}") if isinstance(f.dataType, StringType) else F.lit(None).cast("long")).alias("empties"),
-            F.col(f"_distinct{i}").alias("distinct_values"),
-        )
-        for i, f in enumerate(fields)
-    ])
-    return totals.select(F.inline(per_column))
+    def profile(position: int, name: str, is_text: bool) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0).cast("long"))
+
+        return values.agg(
+            rows_where(F.col("_value").isNull()).alias("nulls"),
+            (rows_where(F.col("_value") == "") if is_text else F.lit(None).cast("long")).alias("empties"),
+            F.count("_value").alias("distinct_values"),
+        ).select(F.lit(name).alias("column_name"), F.lit(position).alias("position"), "nulls", "empties", "distinct_values")
+
+    return reduce(DataFrame.unionByName, [
+        profile(i, f.name, isinstance(f.dataType, StringType)) for i, f in enumerate(df.schema.fields, start=1)])
 
 
 def unparseable_dates(df: DataFrame, date_col: str, keep: Sequence[str]) -> DataFrame:

@@ -47,3 +47,7 @@ def test_latest_per_policy_uses_partial_aggregation_not_a_window(spark):
     for name in ("latest_record_per_policy", "audit_latest_per_policy", "policy_change_merge"):
         plan = physical(getattr(q, name)(spark, tables("sf0.001")))
         assert "Window" not in plan, name
+
+
+def test_null_profile_never_holds_the_values_of_all_columns_together(spark):
+    assert "Expand" not in physical(q.column_null_profile(spark, tables("sf0.001")))
