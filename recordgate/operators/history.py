@@ -54,9 +54,10 @@ def records_at(moments: DataFrame, at: str, extract: DataFrame, changes: DataFra
 
     Of the changes made by then, also those delivered later, the one with the highest change_seq holds. Adds
     ``in_book``, ``last_change_seq`` and the record columns; these are NULL and ``in_book`` is FALSE if
-    the policy is unknown, deleted by then, or NULL.
+    the policy is unknown, deleted by then, or NULL. Only policies that ``moments`` names are followed through time.
     """
-    events, state = policy_events(extract, changes), F.struct("change_seq", "change_type", *RECORD_COLUMNS)
+    named = moments.select("policy_id").distinct()
+    events, state = policy_events(extract, changes).join(named, "policy_id", "left_semi"), F.struct("change_seq", "change_type", *RECORD_COLUMNS)
     asked = moments.select("policy_id", F.col(at).alias("_at"), F.lit(1).alias("_asks"), F.struct("*").alias("_row"),
                            F.lit(None).cast(events.select(state.alias("s")).schema["s"].dataType).alias("_state"))
     known = asked.where(F.col("policy_id").isNotNull()).unionByName(

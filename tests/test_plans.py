@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from recordgate.plans import book_queries as book
 from recordgate.plans import queries as q
 from tests.conftest import tables
 
@@ -51,3 +52,7 @@ def test_latest_per_policy_uses_partial_aggregation_not_a_window(spark):
 
 def test_null_profile_never_holds_the_values_of_all_columns_together(spark):
     assert "Expand" not in physical(q.column_null_profile(spark, tables("sf0.001")))
+
+
+def test_only_policies_with_corrections_are_followed_through_time(spark):
+    assert "LeftSemi" in physical(book.correction_context(spark, tables("sf0.001")))
