@@ -92,7 +92,7 @@ def _log_batch(folder: str, with_rates: bool) -> Callable[[DataFrame, int], None
             # Without this batch: one that is repeated after a stop then finds the same state.
             before = _state(spark, folder, latest.select("policy_id"), before=batch_id)
             after = ch.apply_changes(before, latest, state_seq="last_change_seq", keep_deleted=True)
-            (_lapse_counts(after).unionByName(_lapse_counts(before, -1)).coalesce(1)
+            (_lapse_counts(after).unionByName(_lapse_counts(before, -1)).repartition(1)
              .write.mode("overwrite").parquet(f"{folder}/lapse_counts/batch={batch_id}"))
         latest.write.mode("overwrite").parquet(target)
     return log
@@ -112,7 +112,7 @@ def start_current_table(start: DataFrame, change_stream: DataFrame, folder: str,
         (start.select("policy_id", *RECORD_COLUMNS, F.lit(None).cast("long").alias("last_change_seq"),
                       F.lit(False).alias("deleted")).write.mode("overwrite").parquet(f"{folder}/current"))
     if with_rates and not _complete(spark, f"{folder}/lapse_counts/batch=-1"):
-        (_lapse_counts(spark.read.parquet(f"{folder}/current")).coalesce(1)
+        (_lapse_counts(spark.read.parquet(f"{folder}/current")).repartition(1)
          .write.mode("overwrite").parquet(f"{folder}/lapse_counts/batch=-1"))
     writer = (
         change_stream.writeStream
@@ -159,7 +159,8 @@ def start_status_counts(change_stream: DataFrame, folder: str, available_now: bo
     table = f"{folder}/status_counts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table)
+        # A shuffle of the few counts: coalescing would put the state of all partitions into one task.
+        batch.repartition(1).write.mode("overwrite").parquet(table)
 
     writer = (
         counts.writeStream.outputMode("complete").foreachBatch(publish)

@@ -164,3 +164,13 @@ def test_bursts_and_late_changes_do_not_depend_on_batches_or_stops(spark, feed_d
     changes = read_all_changes(spark, feed_dir).where("policy_id is not null").select("change_seq").distinct()
     assert same_rows(changes, late.select("change_seq").union(kept.select("change_seq")).distinct())
     assert late.join(kept, "change_seq").isEmpty()
+
+
+def test_status_counts_spread_their_state_over_all_partitions(spark, feed_dir, scratch):
+    query = streams.start_status_counts(stream_table(spark, feed_dir, "policy_changes"), scratch)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    # One stage drops redeliveries, another one counts; each has a task per partition of its state.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
